@@ -75,6 +75,35 @@ presence_surveys AS (
 """
 
 
-def with_facts(select: str) -> str:
-    """A full statement: the fact CTEs followed by ``select``."""
-    return f"WITH {FACT_CTES}\n{select}"
+def with_facts(select: str, ctes: str = "") -> str:
+    """A full statement: the fact CTEs, then ``ctes`` (more CTEs), then ``select``."""
+    extra = f",\n{ctes}" if ctes else ""
+    return f"WITH {FACT_CTES}{extra}\n{select}"
+
+
+def in_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def selected(fact: str, years, months) -> str:
+    """``fact`` rows of the chosen years and month labels (a FROM ... WHERE clause)."""
+    return f"{fact} WHERE year IN ({in_list(years)}) AND month_name IN ({in_list(months)})"
+
+
+def abundance_summary_ctes(source: str, years, months, rounded: bool, percent: bool,
+                           measured: bool = True) -> str:
+    """CTEs ending in ``summary``: the per-site abundance summary of a selection."""
+    mean = round_even("avg(max_count)", 2) if rounded else "avg(max_count)"
+    share = "100.0 * sum_count / t.total" if percent else "sum_count / t.total"
+    if rounded:
+        share = round_even(share, 2)
+    cond = " AND max_count IS NOT NULL" if measured else ""
+    return f"""per_site AS (
+  SELECT site_id, latitude, longitude, CAST(count(*) AS BIGINT) AS n_counts,
+         sum(max_count) AS sum_count, {mean} AS mean_count
+  FROM {selected(source, years, months)}{cond} GROUP BY site_id, latitude, longitude),
+t AS (SELECT sum(sum_count) AS total FROM per_site),
+summary AS (
+  SELECT site_id, latitude, longitude, n_counts, sum_count, mean_count,
+         CASE WHEN t.total <> 0 THEN {share} END AS prop_count
+  FROM per_site, t)"""
