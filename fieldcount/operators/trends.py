@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from fieldcount.functions.keys import survey_date
 
-ZERO = F.col("n_readings").isNull()
+
+def _zero():
+    """A zero survey: no usable reading, so no number of readings."""
+    return F.col("n_readings").isNull()
 
 
 def _count():
@@ -24,7 +27,7 @@ def _count():
 def site_year_abundance(surveys: DataFrame) -> DataFrame:
     """Per site and year: surveys, zero surveys, total and mean peak count."""
     return (surveys.groupBy("site_id", "year")
-            .agg(_count().alias("n_surveys"), F.count(F.when(ZERO, 1)).alias("n_zero"),
+            .agg(_count().alias("n_surveys"), F.count(F.when(_zero(), 1)).alias("n_zero"),
                  F.sum("max_count").alias("total_peak"), F.avg("max_count").alias("mean_peak")))
 
 
@@ -51,7 +54,7 @@ def year_month_overview(surveys: DataFrame, detections: DataFrame) -> DataFrame:
     and surveys with a falcon detection."""
     return (detections.groupBy("year", "month")
             .agg(_count().alias("n_surveys"), F.count_distinct("site_id").alias("n_sites"),
-                 F.count(F.when(ZERO, 1)).alias("n_zero"), F.sum("max_count").alias("total_peak"),
+                 F.count(F.when(_zero(), 1)).alias("n_zero"), F.sum("max_count").alias("total_peak"),
                  F.sum("detected").cast("bigint").alias("n_detected")))
 
 
@@ -163,7 +166,7 @@ def grid_cell_abundance(selected: DataFrame, cells_per_degree: int = 10) -> Data
 def zero_survey_share(surveys: DataFrame) -> DataFrame:
     """Per site: surveys, zero surveys and their share."""
     return (surveys.groupBy("site_id")
-            .agg(_count().alias("n_surveys"), F.count(F.when(ZERO, 1)).alias("n_zero"))
+            .agg(_count().alias("n_surveys"), F.count(F.when(_zero(), 1)).alias("n_zero"))
             .withColumn("zero_share", F.col("n_zero") / F.col("n_surveys")))
 
 
@@ -172,7 +175,7 @@ def unknown_site_surveys(abundance_core: DataFrame, located_sites: DataFrame) ->
     listed = located_sites.select("site_id").distinct()
     unlocated = abundance_core.join(listed, on="site_id", how="left_anti")
     return (unlocated.groupBy("site_id")
-            .agg(_count().alias("n_surveys"), F.count(F.when(ZERO, 1)).alias("n_zero"),
+            .agg(_count().alias("n_surveys"), F.count(F.when(_zero(), 1)).alias("n_zero"),
                  F.min("year").alias("first_year"), F.max("year").alias("last_year")))
 
 
