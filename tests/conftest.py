@@ -20,10 +20,8 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    """Folder of one scale ('sf0.001', 'sf0.01', 'sf0.1') or of the odd-rows copy."""
-    if name == "odd":
-        return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Folder of one scale ('sf0.001', 'sf0.01', 'sf0.1') or of the copy with odd
+    rows ('odd'), all inside TEST_DATA_DIR."""
     return os.path.join(data_root(), name)
 
 
@@ -36,6 +34,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("fieldcount.output.dir", os.path.join(scratch, "tables"))
                .getOrCreate())
