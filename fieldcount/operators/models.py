@@ -70,15 +70,18 @@ def detection_model(examples: DataFrame, train_years, score_years,
 
 
 def peak_count_model(surveys_located: DataFrame, reg_param: float = 0.01,
-                     flag_sigma: float = 3.0) -> DataFrame:
+                     flag_sigma: float = 3.0, train_years=None) -> DataFrame:
     """Predict each survey's peak count from site, location and date.
 
-    The model is fit on counted surveys (log of 1 + peak) and applied to every
+    The model is fit on counted surveys (log of 1 + peak), optionally of
+    ``train_years`` only, and applied to every
     survey, zero rows included, so gaps get an expected count.  ``residual`` is
     the log ratio of observed to predicted; ``implausible`` marks counted surveys
     whose residual exceeds ``flag_sigma`` times the training residual spread."""
     feats = _date_features(surveys_located).withColumn("label", F.log1p(F.col("max_count")))
     train = feats.filter(F.col("n_readings").isNotNull())
+    if train_years is not None:
+        train = train.filter(F.col("year").isin(list(train_years)))
     model = Pipeline(stages=[*_feature_stages(),
                              LinearRegression(regParam=reg_param, maxIter=100)]).fit(train)
     rmse = model.stages[-1].summary.rootMeanSquaredError

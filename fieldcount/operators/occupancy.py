@@ -109,8 +109,13 @@ def fit_year(stats: pd.DataFrame) -> pd.DataFrame:
                           "log_likelihood": ll, "naive_rate": naive}])
 
 
+def occupancy_from_counts(per_site: DataFrame) -> DataFrame:
+    """Fit per year from (site_id, year, n, d) rows."""
+    stats = sufficient_statistics(per_site)
+    return stats.groupBy("year").applyInPandas(fit_year, RESULT_SCHEMA)
+
+
 def occupancy(detections: DataFrame) -> DataFrame:
     """Per year: sites, occupancy psi, detection probability p, maximised
     log-likelihood and the naive share of sites with a detection."""
-    stats = sufficient_statistics(site_year_detections(detections))
-    return stats.groupBy("year").applyInPandas(fit_year, RESULT_SCHEMA)
+    return occupancy_from_counts(site_year_detections(detections))
