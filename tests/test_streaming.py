@@ -33,14 +33,14 @@ def deliveries(spark):
         cut = F.col("loaded_at") < F.lit("2017-01-01")
         first = df.filter(cut | F.col("loaded_at").isNull())
         second = df.filter(~cut)
-        landing = tempfile.mkdtemp(prefix=f"landing-{table}-")
-        out[table] = (landing, first, second)
+        out[table] = (first, second)
     return folder, out
 
 
 def run_twice(spark, deliveries, table, maintain):
     folder, parts = deliveries
-    landing, first, second = parts[table]
+    first, second = parts[table]
+    landing = tempfile.mkdtemp(prefix=f"landing-{table}-")
     location = tempfile.mkdtemp(prefix=f"stream-{table}-")
     deliver(first, landing, "a", 3)
     maintain(spark, landing, location)
@@ -79,7 +79,7 @@ def test_rerun_without_new_files_changes_nothing(spark, deliveries):
     folder, parts = deliveries
     landing = tempfile.mkdtemp(prefix="landing-again-")
     location = tempfile.mkdtemp(prefix="stream-again-")
-    deliver(parts["counts"][1], landing, "a", 2)
+    deliver(parts["counts"][0], landing, "a", 2)
     once = jobs.maintain_survey_stats(spark, landing, location).current().collect()
     twice = jobs.maintain_survey_stats(spark, landing, location).current().collect()
     assert sorted(once) == sorted(twice)
