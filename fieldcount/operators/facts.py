@@ -141,6 +141,16 @@ def survey_date_of(df: DataFrame) -> Column:
     return survey_date(F.col("year"), F.col("month"), F.col("day"))
 
 
+def presence_from_abundance(abundance: DataFrame, groups: DataFrame,
+                            located_sites: DataFrame) -> DataFrame:
+    """Presence rows over an abundance table: every abundance row (site
+    multiplicity included) with its sighting group, matched to the site list
+    once more.  Used when the abundance table is already built and stored."""
+    spine = abundance.select("record_id", "site_id", "year", "month", "day", "month_name")
+    spine = spine.withColumn("survey_date", survey_date_of(spine))
+    return attach_sites(align_sightings(spine, groups), located_sites).select(*PRESENCE_COLUMNS)
+
+
 @dataclass
 class SurveyFacts:
     """Lazily built fact tables over one set of raw inputs.

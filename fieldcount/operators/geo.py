@@ -132,7 +132,7 @@ def proximity_groups(locations: DataFrame, max_km: float = 2.0) -> DataFrame:
             .select(F.col("id").alias("site_id"), "group_id", "group_size"))
 
 
-def kmeans_regions(locations: DataFrame, k: int = 8, seeds: tuple[int, ...] = (1, 2, 3, 4, 5),
+def kmeans_regions(locations: DataFrame, k: int = 8, seeds: tuple[int, ...] = (1, 2, 3),
                    max_iter: int = 300) -> DataFrame:
     """Partition locations into at most ``k`` regions by k-means on (latitude,
     longitude) with squared Euclidean distance in degrees.

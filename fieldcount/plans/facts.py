@@ -170,14 +170,20 @@ FROM presence_fact GROUP BY year, month_name""")
 
 def survey_facts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both fact tables, write each partitioned by year and month label
-    (replacing any earlier output), and report rows per fact, year and month."""
+    (replacing any earlier output), and report rows per fact, year and month.
+
+    Presence is built from the abundance table as written, so the readings are
+    aggregated once for both facts."""
     built = survey_facts(spark, data_dir)
-    reports = []
-    for name, fact in (("abundance", built.abundance), ("presence", built.presence)):
-        path = table_location(spark, "survey_facts", name)
-        write_table(fact, path, partition_by=["year", "month_name"])
-        written = read_table(spark, path, fact.schema)
-        reports.append(written.groupBy("year", "month_name")
-                       .agg(F.count(F.lit(1)).alias("n_rows"))
-                       .select(F.lit(name).alias("fact"), "year", "month_name", "n_rows"))
+    abundance_path = table_location(spark, "survey_facts", "abundance")
+    write_table(built.abundance, abundance_path, partition_by=["year", "month_name"])
+    abundance = read_table(spark, abundance_path, built.abundance.schema)
+    presence = ops.presence_from_abundance(abundance, built.sighting_groups, built.located_sites)
+    presence_path = table_location(spark, "survey_facts", "presence")
+    write_table(presence, presence_path, partition_by=["year", "month_name"])
+    written = {"abundance": abundance,
+               "presence": read_table(spark, presence_path, presence.schema)}
+    reports = [df.groupBy("year", "month_name").agg(F.count(F.lit(1)).alias("n_rows"))
+               .select(F.lit(name).alias("fact"), "year", "month_name", "n_rows")
+               for name, df in written.items()]
     return reports[0].unionByName(reports[1])

@@ -5,8 +5,8 @@ name, never by position, so extra columns or a different column order do not
 matter; only the columns a job needs are selected, which lets Spark prune the
 rest at the scan.  CSV exports may carry the legacy headers of the original
 entry system (``SITEID``, ``RecordID``, ``counts.cleaned`` ...); they are mapped to
-the canonical names on entry.  Numbers in CSV text that are not numbers become
-NULL instead of failing the job.
+the canonical names on entry.  Numbers in CSV text that are not numbers (such as
+``NA``) become NULL instead of failing the job.
 """
 
 from __future__ import annotations
@@ -88,9 +88,11 @@ def _read(spark: SparkSession, path: str, schema: StructType,
              else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in wanted
         ])
-    # CSV: everything is read as text, then renamed and converted by name.
-    raw = spark.read.csv(path, header=True, inferSchema=False, nullValue="NA",
-                         escape='"', multiLine=False)
+    # CSV: everything is read as text, then renamed and converted by name.  Text
+    # columns keep 'NA' as typed; numeric columns turn it (and any non-number)
+    # into NULL on conversion.
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     by_name: dict[str, str] = {}
     for c in raw.columns:
         canonical = LEGACY_HEADERS.get(c, c)
