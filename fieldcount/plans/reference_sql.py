@@ -107,3 +107,35 @@ summary AS (
   SELECT site_id, latitude, longitude, n_counts, sum_count, mean_count,
          CASE WHEN t.total <> 0 THEN {share} END AS prop_count
   FROM per_site, t)"""
+
+
+def presence_summary_ctes(years, months) -> str:
+    """CTE ``psummary``: the rounded per-site presence summary of a selection."""
+    return f"""psummary AS (
+  SELECT site_id, latitude, longitude,
+         {round_even('sum(sighting_count)', 2)} AS total_observed,
+         {round_even('avg(sighting_count)', 2)} AS mean_observed,
+         CAST(sum(detected) AS BIGINT) AS n_obs, CAST(count(*) AS BIGINT) AS n_days,
+         {round_even('sum(detected) / count(*)', 3)} AS probs
+  FROM {selected('presence_fact', years, months)}
+  GROUP BY site_id, latitude, longitude)"""
+
+
+def round_step_sql(lo: str, hi: str, target: int) -> str:
+    """The round step (1, 2 or 5 times a power of ten) for about ``target`` intervals."""
+    cell = f"(({hi}) - ({lo})) / {float(target)}"
+    base = f"pow(10, floor(log10(NULLIF({cell}, 0))))"
+    r = f"round({cell} / {base}, 9)"
+    return (f"({base} * CASE WHEN {r} <= 1.4 THEN 1 WHEN {r} <= 2.8 THEN 2 "
+            f"WHEN {r} <= 7 THEN 5 ELSE 10 END)")
+
+
+def scale_ctes(values: str, bins: int = 5, ticks: int = 7) -> str:
+    """CTE ``rng``: range of ``values`` (a CTE with a ``value`` column) with the
+    bin step, first and last bin index, and the tick step."""
+    return f"""rng0 AS (SELECT min(value) AS lo, max(value) AS hi, count(value) AS n FROM {values}),
+rng AS (
+  SELECT lo, hi, n, {round_step_sql('lo', 'hi', bins)} AS step,
+         {round_step_sql('lo', 'hi', ticks)} AS tick_step FROM rng0),
+rngb AS (
+  SELECT *, floor(lo / step + 1e-7) AS i0, ceil(hi / step - 1e-7) AS i1 FROM rng)"""

@@ -15,7 +15,9 @@ from fieldcount.operators.summaries import DEFAULT_MONTHS, DEFAULT_YEARS, SITE_K
 from fieldcount.plans.facts import survey_facts
 from fieldcount.plans.reference_sql import (
     abundance_summary_ctes,
+    presence_summary_ctes,
     round_even,
+    scale_ctes,
     selected,
     with_facts,
 )
@@ -149,6 +151,22 @@ def _default_values(spark: SparkSession, data_dir: str, subject: str, metric: st
     return values.checkpoint(eager=True)
 
 
+_BIN_SQL = ("CAST(CASE WHEN value IS NULL THEN NULL WHEN lo = hi THEN 0 ELSE "
+            "least(floor(value / step + 1e-7), i1 - 1) - i0 END AS INTEGER)")
+
+
+def _values_cte(metric: str, summary: str = "summary") -> str:
+    return (f"vals AS (SELECT site_id, latitude, longitude, CAST({metric} AS DOUBLE) AS value "
+            f"FROM {summary})")
+
+
+SITE_METRIC_MARKERS_SQL = with_facts(f"""
+SELECT site_id, latitude, longitude, value, {_BIN_SQL} AS bin,
+       CASE WHEN value IS NOT NULL THEN 'Site:  ' || site_id || ' <br/> Number of Counts : '
+            || CAST(CAST(value AS BIGINT) AS VARCHAR) END AS label
+FROM vals, rngb WHERE latitude IS NOT NULL AND longitude IS NOT NULL""",
+    _summary_ctes() + ",\n" + _values_cte("n_counts") + ",\n" + scale_ctes("vals"))
+
 def site_metric_markers(spark: SparkSession, data_dir: str, subject: str = "abundance",
                         metric: str = "n_counts") -> DataFrame:
     """Map markers for the default selection: located sites with value, bin, label."""
@@ -156,6 +174,12 @@ def site_metric_markers(spark: SparkSession, data_dir: str, subject: str = "abun
     return scales.marker_table(values, S.resolve_metric(subject, metric))
 
 
+METRIC_VALUE_BINS_SQL = with_facts(f"""
+SELECT site_id, latitude, longitude, value, {_BIN_SQL} AS bin FROM vals, rngb""",
+    presence_summary_ctes(DEFAULT_YEARS, DEFAULT_MONTHS) + ",\n" + _values_cte("probs", "psummary")
+    + ",\n" + scale_ctes("vals"))
+
+
 def metric_value_bins(spark: SparkSession, data_dir: str, subject: str = "presence",
                       metric: str = "probs") -> DataFrame:
     """Each site's value and its bin on a five-bin round-edged scale."""
@@ -163,6 +187,13 @@ def metric_value_bins(spark: SparkSession, data_dir: str, subject: str = "presen
     return scales.bin_values(values).select(*SITE_KEYS, "value", "bin")
 
 
+METRIC_SCALED_VALUES_SQL = with_facts("""
+SELECT site_id, latitude, longitude, value,
+       CASE WHEN value IS NULL THEN NULL WHEN lo = hi THEN 0.5
+            ELSE (value - lo) / (hi - lo) END AS scaled
+FROM vals, rngb""", _summary_ctes() + ",\n" + _values_cte("mean_count") + ",\n" + scale_ctes("vals"))
+
+
 def metric_scaled_values(spark: SparkSession, data_dir: str, subject: str = "abundance",
                          metric: str = "mean_count") -> DataFrame:
     """Each site's value min-max scaled to [0, 1]."""
@@ -170,12 +201,34 @@ def metric_scaled_values(spark: SparkSession, data_dir: str, subject: str = "abu
     return scales.scale_values(values).select(*SITE_KEYS, "value", "scaled")
 
 
+METRIC_LEGEND_BINS_SQL = with_facts(f"""
+SELECT CAST(b.bin AS INTEGER) AS bin,
+       CASE WHEN lo = hi THEN lo ELSE (i0 + b.bin) * step END AS lower,
+       CASE WHEN lo = hi THEN hi ELSE (i0 + b.bin + 1) * step END AS upper,
+       CAST((SELECT count(*) FROM vals, rngb r2 WHERE vals.value IS NOT NULL AND
+             (CASE WHEN r2.lo = r2.hi THEN 0 ELSE least(floor(vals.value / r2.step + 1e-7), r2.i1 - 1)
+                   - r2.i0 END) = b.bin) AS BIGINT) AS n_sites
+FROM rngb, LATERAL (SELECT unnest(range(0, CAST(CASE WHEN lo = hi THEN 1 ELSE i1 - i0 END AS BIGINT)))
+                    AS bin) b
+WHERE lo IS NOT NULL""", _summary_ctes() + ",\n" + _values_cte("sum_count") + ",\n" + scale_ctes("vals"))
+
+
 def metric_legend_bins(spark: SparkSession, data_dir: str, subject: str = "abundance",
                        metric: str = "sum_count") -> DataFrame:
     """Legend rows of a five-bin scale: edges and number of sites per bin."""
     return scales.legend_bins(_default_values(spark, data_dir, subject, metric))
 
 
+METRIC_LEGEND_CONTINUOUS_SQL = with_facts("""
+SELECT k * tick_step AS tick, (k * tick_step - lo) / (hi - lo) AS position
+FROM rngb, LATERAL (SELECT unnest(range(CAST(ceil(lo / tick_step - 1e-7) AS BIGINT),
+                                        CAST(floor(hi / tick_step + 1e-7) AS BIGINT) + 1)) AS k) t
+WHERE lo IS NOT NULL AND lo <> hi
+UNION ALL
+SELECT lo AS tick, 0.5 AS position FROM rngb WHERE lo IS NOT NULL AND lo = hi""",
+    _summary_ctes() + ",\n" + _values_cte("mean_count") + ",\n" + scale_ctes("vals"))
+
+
 def metric_legend_continuous(spark: SparkSession, data_dir: str, subject: str = "abundance",
                              metric: str = "mean_count") -> DataFrame:
     """Legend ticks of a continuous scale with their positions."""
