@@ -158,7 +158,7 @@ class SurveyFacts:
     Every attribute is a DataFrame plan; nothing runs until an action.  With
     ``readings_filter`` only the readings passing it are used (e.g. the readings
     entered before a cutoff).  With ``zero_fill=False`` logged surveys without
-    readings are left out, as the oldest variant of the summaries does.
+    readings are left out (counted surveys only).
     """
 
     inputs: SurveyInputs

@@ -23,6 +23,9 @@ from fieldcount.operators.clean import usable_readings
 
 PROBABILITY_FLOOR = 1e-6
 
+# Category used for a missing site code or month (categories must not be empty).
+MISSING = "(missing)"
+
 
 def _date_features(df: DataFrame) -> DataFrame:
     """Numeric features of location and date: coordinates (0 and a flag when
@@ -33,8 +36,8 @@ def _date_features(df: DataFrame) -> DataFrame:
         "_lon": F.coalesce(F.col("longitude"), F.lit(0.0)),
         "_month": F.coalesce(F.col("month").try_cast("double"), F.lit(0.0)),
         "_day": F.coalesce(F.col("day").try_cast("double"), F.lit(0.0)),
-        "_site": F.coalesce(F.col("site_id"), F.lit("")),
-        "_month_cat": F.coalesce(F.col("month"), F.lit("")),
+        "_site": F.coalesce(F.nullif(F.col("site_id"), F.lit("")), F.lit(MISSING)),
+        "_month_cat": F.coalesce(F.nullif(F.col("month"), F.lit("")), F.lit(MISSING)),
     })
 
 

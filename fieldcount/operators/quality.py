@@ -180,3 +180,34 @@ def orphan_sightings(sightings: DataFrame, surveys: DataFrame) -> DataFrame:
             .select("record_id", "site_id", "count", "loaded_at",
                     F.when(F.col("_known").isNull(), F.lit("unknown_survey"))
                      .otherwise(F.lit("site_mismatch")).alias("reason")))
+
+
+def code_corrections(inputs: SurveyInputs) -> DataFrame:
+    """Typed site codes (log, readings, sightings) that are not listed but match a
+    listed code once case and surrounding blanks are ignored, with the listed
+    code they most likely mean and how many rows carry them.
+
+    The listed codes are keyed by their normalised form; typed codes are
+    aggregated per (source, code) before the join, so the join sees one row per
+    distinct typed code."""
+    listed = clean_listed_codes(inputs.sites)
+    norm_listed = (listed.groupBy(F.upper(F.trim("site_id")).alias("_norm"))
+                   .agg(F.min("site_id").alias("listed_site_id"),
+                        F.count(F.lit(1)).alias("n_candidates")))
+
+    def typed(df: DataFrame, source: str) -> DataFrame:
+        return (df.filter(F.col("site_id").isNotNull()).groupBy("site_id")
+                .agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(source).alias("source"), "site_id", "n_rows"))
+    rows = (typed(inputs.survey_log, "survey_log")
+            .unionByName(typed(non_header_readings(inputs.counts), "counts"))
+            .unionByName(typed(inputs.sightings, "sightings")))
+    unlisted = rows.join(listed, on="site_id", how="left_anti")
+    return (unlisted.join(norm_listed, F.upper(F.trim(F.col("site_id"))) == F.col("_norm"))
+            .select("source", F.col("site_id").alias("typed_site_id"), "listed_site_id",
+                    "n_candidates", "n_rows"))
+
+
+def clean_listed_codes(sites: DataFrame) -> DataFrame:
+    """Distinct listed site codes."""
+    return sites.filter(has_site_code()).select("site_id").distinct()

@@ -188,3 +188,19 @@ def mislabelled_month_surveys(abundance: DataFrame) -> DataFrame:
             .agg(_count().alias("n_rows"))
             .select("record_id", "month", F.length("record_id").alias("key_length"),
                     "month_name", "n_rows"))
+
+
+def effort_gaps(surveys: DataFrame, first_year: int = 2013, last_year: int = 2019) -> DataFrame:
+    """Per site, the years of [first_year, last_year] in which it has no survey
+    at all (counted or logged), and how many such years there are.
+
+    Each site expands to the fixed span of years (a bounded explode per site),
+    then an anti join removes the years that have surveys."""
+    surveyed = (surveys.filter(F.col("site_id").isNotNull())
+                .select("site_id", F.col("year").try_cast("int").alias("y")).distinct())
+    span = (surveyed.select("site_id").distinct()
+            .select("site_id", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("y")))
+    gaps = span.join(surveyed, on=["site_id", "y"], how="left_anti")
+    return (gaps.groupBy("site_id")
+            .agg(F.count(F.lit(1)).alias("n_missing_years"),
+                 F.array_sort(F.collect_list(F.col("y").cast("string"))).alias("missing_years")))

@@ -204,3 +204,18 @@ FROM surveys GROUP BY site_id""")
 def zero_survey_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the share of surveys recorded as zeros."""
     return trends.zero_survey_share(survey_facts(spark, data_dir).surveys)
+
+
+SURVEY_EFFORT_GAPS_SQL = with_facts("""
+SELECT site_id, CAST(count(*) AS BIGINT) AS n_missing_years,
+       list_sort(list(CAST(y AS VARCHAR))) AS missing_years
+FROM (SELECT s.site_id, y.y FROM (SELECT DISTINCT site_id FROM surveys WHERE site_id IS NOT NULL) s,
+             range(2013, 2020) y(y)
+      WHERE NOT EXISTS (SELECT 1 FROM surveys v WHERE v.site_id = s.site_id
+                        AND TRY_CAST(v.year AS INTEGER) = y.y))
+GROUP BY site_id""")
+
+
+def survey_effort_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the years of 2013-2019 without any survey."""
+    return trends.effort_gaps(survey_facts(spark, data_dir).surveys)

@@ -39,8 +39,10 @@ def occupancy_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection probability of 2018-2019 surveys from a model fit on 2013-2017."""
+    # Feature indexing, fitting and scoring each read the examples; they are
+    # checkpointed once so the fact build behind them runs once.
     examples = models.detection_examples(survey_facts(spark, data_dir).presence)
-    return models.detection_model(examples, TRAIN_YEARS, SCORE_YEARS)
+    return models.detection_model(examples.checkpoint(eager=True), TRAIN_YEARS, SCORE_YEARS)
 
 
 def peak_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def peak_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     located = facts.abundance.select(
         "record_id", "site_id", "year", "month", "day", "latitude", "longitude",
         "max_count", "n_readings").distinct()
-    return models.peak_count_model(located)
+    return models.peak_count_model(located.checkpoint(eager=True))
 
 
 def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,24 @@ GROUP BY record_id, month, month_name""")
 def mislabelled_month_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveys outside July and August that the month rule files under August."""
     return trends.mislabelled_month_surveys(survey_facts(spark, data_dir).abundance)
+
+
+SITE_CODE_CORRECTIONS_SQL = """
+WITH listed AS (SELECT DISTINCT site_id FROM sites WHERE site_id IS NOT NULL AND site_id <> ''),
+norm AS (SELECT upper(trim(site_id)) AS k, min(site_id) AS listed_site_id,
+                CAST(count(*) AS BIGINT) AS n_candidates FROM listed GROUP BY 1),
+typed AS (
+  SELECT 'survey_log' AS source, site_id, CAST(count(*) AS BIGINT) AS n_rows FROM survey_log
+  WHERE site_id IS NOT NULL GROUP BY site_id
+  UNION ALL SELECT 'counts', site_id, count(*) FROM counts
+  WHERE site_id IS NOT NULL AND record_id IS DISTINCT FROM 'RecordID' GROUP BY site_id
+  UNION ALL SELECT 'sightings', site_id, count(*) FROM sightings
+  WHERE site_id IS NOT NULL GROUP BY site_id)
+SELECT t.source, t.site_id AS typed_site_id, n.listed_site_id, n.n_candidates, t.n_rows
+FROM typed t JOIN norm n ON upper(trim(t.site_id)) = n.k
+WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.site_id = t.site_id)"""
+
+
+def site_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted typed site codes that match a listed code up to case and blanks."""
+    return quality.code_corrections(load_inputs(spark, data_dir))

@@ -3,8 +3,8 @@
 Exports arrive as Parquet tables or as CSV files.  Columns are always found by
 name, never by position, so extra columns or a different column order do not
 matter; only the columns a job needs are selected, which lets Spark prune the
-rest at the scan.  CSV exports may carry the legacy headers of the original
-entry system (``SITEID``, ``RecordID``, ``counts.cleaned`` ...); they are mapped to
+rest at the scan.  CSV exports may carry the legacy headers of older
+exports (``SITEID``, ``RecordID``, ``counts.cleaned`` ...); they are mapped to
 the canonical names on entry.  Numbers in CSV text that are not numbers (such as
 ``NA``) become NULL instead of failing the job.
 """
@@ -57,7 +57,7 @@ SIGHTINGS_SCHEMA = StructType([
     StructField("loaded_at", TimestampNTZType()),
 ])
 
-# Legacy CSV headers of the original entry system, mapped to canonical names.
+# Legacy CSV headers of older exports, mapped to canonical names.
 LEGACY_HEADERS = {
     "SITEID": "site_id",
     "Name": "site_name",

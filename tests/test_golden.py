@@ -4,7 +4,7 @@ The rows are invented for the test: five listed sites (one without a code),
 readings with a repeated header line, NULL counts, a typed site that disagrees
 with the key and a month outside July and August; a survey log with a repeated
 row; sightings with an unreadable count.  The files use the legacy CSV headers
-of the original entry system, so the CSV readers are exercised too."""
+of older exports, so the CSV readers are exercised too."""
 
 from __future__ import annotations
 
