@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcount.operators import scales, summaries as S
-from fieldcount.operators.facts import SurveyFacts
+from fieldcount.operators.clean import usable_readings
+from fieldcount.operators.facts import (
+    ABUNDANCE_COLUMNS,
+    SurveyFacts,
+    attach_sites,
+    survey_stats,
+    with_calendar,
+)
 from fieldcount.operators.ordering import with_positions
 from fieldcount.operators.summaries import DEFAULT_MONTHS, DEFAULT_YEARS, SITE_KEYS
 from fieldcount.plans.facts import survey_facts
@@ -392,8 +399,6 @@ def merge_late_readings(table: DataFrame, late_counts: DataFrame, facts: SurveyF
     (``facts`` over the full reading history) and replace every row of that key
     -- counted rows and zero rows alike.  Re-applying the same readings yields
     the same table, so the merge is idempotent."""
-    from fieldcount.operators.clean import usable_readings
-    from fieldcount.operators.facts import ABUNDANCE_COLUMNS, attach_sites, survey_stats, with_calendar
     changed = usable_readings(late_counts).select("record_id").distinct()
     readings = facts.usable.join(changed, on="record_id", how="left_semi")
     recomputed = attach_sites(with_calendar(survey_stats(readings)), facts.located_sites)

@@ -88,6 +88,27 @@ def test_kmeans_fixed_point(spark, folder):
     for r in rows:
         d = {k: (r.latitude - c[0]) ** 2 + (r.longitude - c[1]) ** 2 for k, c in centres.items()}
         assert d[r.region] <= min(d.values()) + 1e-9
+    sse = sum((r.latitude - r.center_latitude) ** 2 + (r.longitude - r.center_longitude) ** 2
+              for r in rows)
+    assert sse <= 1.5 * _best_random_start_sse([(r.latitude, r.longitude) for r in rows], 8)
+
+
+def _best_random_start_sse(points, k, starts=10, iters=300):
+    """Plain Lloyd iterations from ten random starts (brute force for the test)."""
+    import numpy as np
+    x = np.array(points)
+    rng = np.random.default_rng(7)
+    best = np.inf
+    for _ in range(starts):
+        c = x[rng.choice(len(x), k, replace=False)]
+        for _ in range(iters):
+            lab = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).argmin(1)
+            new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+            if np.allclose(new, c):
+                break
+            c = new
+        best = min(best, ((x - c[lab]) ** 2).sum())
+    return best
 
 
 def _haversine(a, b):
