@@ -130,11 +130,33 @@ def align_sightings(spine: DataFrame, groups: DataFrame) -> DataFrame:
         "n_sightings", "mean_sighted", "observed")
     cond = (F.col("record_id").eqNullSafe(F.col("_g_record_id"))
             & F.col("site_id").eqNullSafe(F.col("_g_site_id")))
-    return (spine.join(g, cond, "left")
-            .drop("_g_record_id", "_g_site_id")
-            .withColumn("detected", F.coalesce(F.col("observed"), F.lit(0)))
-            .withColumn("sighting_count", F.coalesce(F.col("mean_sighted"), F.lit(0.0)))
-            .drop("observed"))
+    joined = spine.join(g, cond, "left").drop("_g_record_id", "_g_site_id")
+    return fill_presence(joined).drop("observed")
+
+
+def fill_presence(joined: DataFrame) -> DataFrame:
+    """Detection flag and falcons seen after matching sighting groups: 1 and the
+    mean count when a group matched (a missing mean becomes 0), else 0 and 0."""
+    return (joined.withColumn("detected", F.coalesce(F.col("observed"), F.lit(0)))
+            .withColumn("sighting_count", F.coalesce(F.col("mean_sighted"), F.lit(0.0))))
+
+
+def build_abundance(counts: DataFrame, sites: DataFrame,
+                    survey_log: DataFrame | None = None) -> DataFrame:
+    """The abundance fact from raw readings and sites; with a survey log, logged
+    surveys without usable readings are added as zero rows."""
+    usable = usable_readings(counts)
+    rows = survey_stats(usable)
+    if survey_log is not None:
+        rows = append_zero_surveys(rows, zero_rows(missing_surveys(survey_log, rows)))
+    core = with_calendar(rows).select(*[c for c in ABUNDANCE_COLUMNS if c not in SITE_COLUMNS])
+    return attach_sites(core, clean_sites(sites)).select(*ABUNDANCE_COLUMNS)
+
+
+def build_presence(sightings: DataFrame, abundance: DataFrame, sites: DataFrame) -> DataFrame:
+    """The presence fact: every abundance row with its detection flag and falcons
+    seen, matched to the site list once more."""
+    return presence_from_abundance(abundance, sighting_stats(sightings), clean_sites(sites))
 
 
 def survey_date_of(df: DataFrame) -> Column:

@@ -114,6 +114,16 @@ def site_presence(selected: DataFrame, rounded: bool = True) -> DataFrame:
     return out.select(*SITE_KEYS, "total_observed", "mean_observed", "n_obs", "n_days", "probs")
 
 
+def detection_rate(presence: DataFrame, rounded: bool = True) -> DataFrame:
+    """Per site and coordinates: share of surveys with a falcon detection."""
+    return site_presence(presence, rounded).select(*SITE_KEYS, "probs")
+
+
+def round_metrics(df: DataFrame, digits: dict[str, int]) -> DataFrame:
+    """Round the named columns half to even at the given number of decimals."""
+    return df.withColumns({c: round_half_even(F.col(c), d) for c, d in digits.items()})
+
+
 def resolve_metric(subject: str, metric: str | None) -> str:
     """The registered metric name for a subject; unknown names are rejected,
     never evaluated as expressions."""

@@ -178,3 +178,20 @@ def test_incremental_merge_is_idempotent(spark, folder):
     once = selections.merge_late_readings(base, inputs.counts.filter(~early), full)
     twice = selections.merge_late_readings(once, inputs.counts.filter(~early), full)
     assert sorted(once.collect()) == sorted(twice.collect()) == sorted(full.abundance.collect())
+
+
+def test_composed_operators_equal_the_fact_builder(spark):
+    from fieldcount.operators.facts import SurveyFacts, build_abundance, build_presence
+    from fieldcount.sources.readers import load_inputs
+    from collections import Counter
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+    inputs = load_inputs(spark, data_dir("odd"))
+    built = SurveyFacts(inputs)
+    abundance = build_abundance(inputs.counts, inputs.sites, inputs.survey_log)
+    assert rows(abundance) == rows(built.abundance)
+    presence = build_presence(inputs.sightings, abundance, inputs.sites)
+    assert rows(presence) == rows(built.presence)
+    without_log = build_abundance(inputs.counts, inputs.sites)
+    assert rows(without_log) == rows(SurveyFacts(inputs, zero_fill=False).abundance)
