@@ -44,7 +44,14 @@ def run_location(spark: SparkSession, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing whatever was there."""
+    """Write ``df`` as Parquet at ``path``, replacing whatever was there.
+
+    A partitioned table is rebalanced on its partition columns first: adaptive
+    execution groups each partition's rows into advisory-size tasks, splitting a
+    large partition (such as a busy month) and merging small ones, so each
+    folder gets a few right-sized files instead of one file per upstream task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
