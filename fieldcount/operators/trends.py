@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcount.functions.keys import survey_date
+from fieldcount.operators.ordering import dense_rank_within
 
 
 def _zero():
@@ -72,11 +73,14 @@ def site_month_pivot(surveys: DataFrame) -> DataFrame:
 
 def site_rank_within_year(surveys: DataFrame) -> DataFrame:
     """Dense rank of sites within each year by total peak count (largest first).
-    The window is partitioned by year over one row per site and year."""
+
+    There are only a handful of years, so a window partitioned by year would put
+    each year's sites in one task; the rank is instead the position of a site's
+    total among the year's distinct totals, computed over range partitions."""
     totals = (surveys.filter(F.col("site_id").isNotNull()).groupBy("year", "site_id")
               .agg(F.sum("max_count").alias("total_peak")))
-    w = Window.partitionBy("year").orderBy(F.col("total_peak").desc_nulls_last())
-    return totals.withColumn("site_rank", F.dense_rank().over(w).cast("int"))
+    return dense_rank_within(totals, ["year"], "total_peak", "site_rank").select(
+        "year", "site_id", "total_peak", "site_rank")
 
 
 def rolling_three_year_mean(surveys: DataFrame) -> DataFrame:

@@ -195,3 +195,24 @@ def test_composed_operators_equal_the_fact_builder(spark):
     assert rows(presence) == rows(built.presence)
     without_log = build_abundance(inputs.counts, inputs.sites)
     assert rows(without_log) == rows(SurveyFacts(inputs, zero_fill=False).abundance)
+
+
+def test_grouped_positions_and_dense_rank_match_brute_force(spark):
+    from fieldcount.operators.ordering import dense_rank_within, with_positions
+    # Made-up rows: three groups (one NULL) with ties, spread over many ranges.
+    rows = [(g, f"s{i:03d}", float((i * 37) % 11)) for i, g in
+            enumerate(["2013"] * 40 + ["2014"] * 25 + [None] * 6)]
+    df = spark.createDataFrame(rows, "year string, site string, total double")
+    ranked = {(r.year, r.site): r.rank for r in
+              dense_rank_within(df, ["year"], "total", "rank").collect()}
+    positioned = {(r.year, r.site): (r.position, r.running) for r in
+                  with_positions(df, [F.col("total").desc(), F.col("site")], "total",
+                                 group_by=["year"], n_ranges=7).collect()}
+    for g in ("2013", "2014", None):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        distinct = sorted({r[2] for r in members}, reverse=True)
+        running = 0.0
+        for pos, (_, site, total) in enumerate(members, start=1):
+            running += total
+            assert ranked[(g, site)] == distinct.index(total) + 1
+            assert positioned[(g, site)] == (pos, running)
