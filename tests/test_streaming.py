@@ -71,7 +71,7 @@ def test_sighting_stats_resume(spark, deliveries):
 def test_first_detection_alerts_once(spark, deliveries):
     (sites, alerts), folder = run_twice(spark, deliveries, "sightings", jobs.maintain_first_detections)
     assert_same_rows(sites.current(), duck(folder), jobs.FIRST_DETECTION_STREAM_SQL)
-    log = alerts._log()
+    log = alerts.log()
     assert log.count() == log.select("key_site").distinct().count() == sites.current().count()
 
 
@@ -83,3 +83,23 @@ def test_rerun_without_new_files_changes_nothing(spark, deliveries):
     once = jobs.maintain_survey_stats(spark, landing, location).current().collect()
     twice = jobs.maintain_survey_stats(spark, landing, location).current().collect()
     assert sorted(once) == sorted(twice)
+
+
+def test_changelog_snapshots_and_replays(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    from fieldcount.streaming.changelog import ChangelogTable
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = ChangelogTable(spark, tempfile.mkdtemp(prefix="changelog-"), ["k"], schema,
+                           compact_every=2)
+    batches = [[("a", 1), ("b", 1), (None, 0)], [("a", 2)], [("c", 5)], [("b", 7), (None, 3)],
+               [("a", 9)], [("d", 1)]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    table.write_batch(spark.createDataFrame(batches[3], schema), 3)      # a replayed batch
+    table.write_batch(spark.createDataFrame(batches[4], schema), 4)      # a replayed snapshot batch
+
+    def state(up_to=None):
+        return {r.k: r.v for r in table.current(up_to).collect()}
+    assert state() == {"a": 9, "b": 7, "c": 5, "d": 1, None: 3}
+    assert state(3) == {"a": 2, "b": 7, "c": 5, None: 3}
+    assert state(1) == {"a": 2, "b": 1, None: 0}
