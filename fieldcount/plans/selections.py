@@ -367,8 +367,12 @@ def site_metric_all_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- late data -------------------------------------------------------------------------
 
-def _early(cutoff: datetime) -> Column:
-    return F.col("loaded_at").isNull() | (F.col("loaded_at") < F.lit(cutoff))
+def entered_before(cutoff: datetime) -> Column:
+    """Readings entered before the cutoff, or with no entry time.  Entry times
+    are UTC wall-clock values without a zone, so the cutoff is compared the same
+    way, whatever the session's time zone."""
+    at = F.to_timestamp_ntz(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")))
+    return F.col("loaded_at").isNull() | (F.col("loaded_at") < at)
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str,
@@ -383,7 +387,7 @@ def late_data_restatement(spark: SparkSession, data_dir: str,
         return s.select(*SITE_KEYS, F.col("n_counts").alias(f"n_counts_{tag}"),
                         F.col("sum_count").alias(f"sum_count_{tag}"))
 
-    before = summary(SurveyFacts(inputs, readings_filter=_early(cutoff)), "before")
+    before = summary(SurveyFacts(inputs, readings_filter=entered_before(cutoff)), "before")
     after = summary(SurveyFacts(inputs), "after")
     joined = _full_outer(before, after, SITE_KEYS)
     changed = (~F.col("n_counts_before").eqNullSafe(F.col("n_counts_after"))
@@ -414,11 +418,11 @@ def abundance_incremental_merge(spark: SparkSession, data_dir: str,
     """Store the abundance table as of the cutoff, merge the later readings into
     it by survey key, store the result and return it."""
     inputs = load_inputs(spark, data_dir)
-    base = SurveyFacts(inputs, readings_filter=_early(cutoff)).abundance
+    base = SurveyFacts(inputs, readings_filter=entered_before(cutoff)).abundance
     base_path = table_location(spark, "incremental", "abundance_at_cutoff")
     write_table(base, base_path)
     stored = read_table(spark, base_path, base.schema)
-    late = inputs.counts.filter(~_early(cutoff))
+    late = inputs.counts.filter(~entered_before(cutoff))
     merged = merge_late_readings(stored, late, SurveyFacts(inputs))
     merged_path = table_location(spark, "incremental", "abundance_merged")
     write_table(merged, merged_path)

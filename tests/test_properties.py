@@ -171,8 +171,7 @@ def test_incremental_merge_is_idempotent(spark, folder):
     from fieldcount.operators.facts import SurveyFacts
     from fieldcount.sources.readers import load_inputs
     inputs = load_inputs(spark, folder)
-    cutoff = datetime(2018, 1, 1)
-    early = F.col("loaded_at").isNull() | (F.col("loaded_at") < F.lit(cutoff))
+    early = selections.entered_before(datetime(2018, 1, 1))
     base = SurveyFacts(inputs, readings_filter=early).abundance
     full = SurveyFacts(inputs)
     once = selections.merge_late_readings(base, inputs.counts.filter(~early), full)
@@ -216,3 +215,44 @@ def test_grouped_positions_and_dense_rank_match_brute_force(spark):
             running += total
             assert ranked[(g, site)] == distinct.index(total) + 1
             assert positioned[(g, site)] == (pos, running)
+
+
+def test_late_data_restatement_matches_two_summaries(spark):
+    import os
+    from tests.conftest import duck
+    folder = data_dir("sf0.01")
+    got = {(r.site_id, r.latitude, r.longitude): r
+           for r in selections.late_data_restatement(spark, folder).collect()}
+    after = duck(folder)
+    before = duck(folder)
+    before.execute(
+        "CREATE OR REPLACE VIEW counts AS SELECT * FROM read_parquet("
+        f"'{os.path.join(folder, 'counts.parquet')}') "
+        "WHERE loaded_at IS NULL OR loaded_at < TIMESTAMP '2018-01-01 00:00:00'")
+
+    def summary(con):
+        return {(r[0], r[1], r[2]): (r[3], r[4])
+                for r in con.execute(selections.SITE_ABUNDANCE_UNROUNDED_SQL).fetchall()}
+    b, a = summary(before), summary(after)
+    assert set(got) == set(a) | set(b)
+    for k, r in got.items():
+        assert (r.n_counts_before, r.sum_count_before) == b.get(k, (None, None))
+        assert (r.n_counts_after, r.sum_count_after) == a.get(k, (None, None))
+        assert r.changed == (b.get(k) != a.get(k))
+    assert any(r.changed for r in got.values())
+
+
+def test_cutoff_ignores_session_time_zone(spark):
+    from datetime import datetime
+    from fieldcount.sources.readers import read_counts
+    counts = read_counts(spark, data_dir("sf0.01") + "/counts.parquet")
+    early = selections.entered_before(datetime(2018, 1, 1))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        n_utc = counts.filter(early).count()
+        spark.conf.set("spark.sql.session.timeZone", "America/Vancouver")
+        n_local = counts.filter(early).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert n_utc == n_local
