@@ -256,3 +256,14 @@ def test_cutoff_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert n_utc == n_local
+
+
+def test_partitioned_fact_tables_have_few_files_per_folder(spark, folder):
+    import os
+    from fieldcount.sources.tables import table_location
+    facts.survey_facts_build(spark, folder)
+    root = table_location(spark, "survey_facts", "abundance")
+    folders = [d for d, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files)]
+    assert folders and all("month_name=" in d for d in folders)
+    for d in folders:
+        assert len([f for f in os.listdir(d) if f.endswith(".parquet")]) <= 2, d
