@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -28,8 +28,8 @@ MISSING = "(missing)"
 
 
 def _date_features(df: DataFrame) -> DataFrame:
-    """Numeric features of location and date: coordinates (0 and a flag when
-    missing), month digit and day of month."""
+    """Features of site, location and date: site code and month digit as
+    categories, coordinates (0 and a flag when missing) and day of month."""
     return df.withColumns({
         "_has_loc": (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).cast("double"),
         "_lat": F.coalesce(F.col("latitude"), F.lit(0.0)),
@@ -41,13 +41,19 @@ def _date_features(df: DataFrame) -> DataFrame:
     })
 
 
+# Size of the hashed space for site and month categories.  Hashing keeps the
+# model and the feature pipeline a fixed size however many sites there are (no
+# vocabulary is collected to the driver).  4096 keeps the linear model within
+# the normal-equation solver and the gradients small; collisions merge a few
+# sites when there are thousands of them.
+HASHED_FEATURES = 1 << 12
+
+
 def _feature_stages() -> list:
     return [
-        StringIndexer(inputCol="_site", outputCol="_site_idx", handleInvalid="keep"),
-        StringIndexer(inputCol="_month_cat", outputCol="_month_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_site_idx", "_month_idx"], outputCols=["_site_vec", "_month_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["_site_vec", "_month_vec", "_has_loc", "_lat", "_lon", "_day"],
+        FeatureHasher(inputCols=["_site", "_month_cat"], categoricalCols=["_site", "_month_cat"],
+                      outputCol="_cat_vec", numFeatures=HASHED_FEATURES),
+        VectorAssembler(inputCols=["_cat_vec", "_has_loc", "_lat", "_lon", "_day"],
                         outputCol="features"),
     ]
 
