@@ -93,28 +93,34 @@ def nearby_pairs(locations: DataFrame, max_km: float = 2.0,
             .groupBy("site_a", "site_b").agg(F.min("distance_km").alias("distance_km")))
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components by minimum-label propagation.
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components by minimum-label propagation with pointer jumping.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).  Each
-    round every node takes the smallest label among itself and its neighbours;
-    rounds repeat until no label changes.  Labels are checkpointed every round
-    so the plan does not grow with the number of rounds.  Returns ``id`` and
-    ``group_id`` (the smallest id in the component)."""
+    round every node takes the smallest label among its own and its neighbours',
+    then the label of its label (pointer jumping, which shortens label chains
+    quickly).  Labels are always ids of the same component and never increase, so
+    the rounds stop exactly when no label changes -- there is no round limit.
+    Labels are checkpointed every round so the plan does not grow.  Returns
+    ``id`` and ``group_id`` (the smallest id in the component)."""
     und = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = und.checkpoint(eager=True)
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = (und.join(labels.withColumnRenamed("id", "src"), on="src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, on="id", how="left")
-                   .select("id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
-                           .alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint(eager=True)
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        step = (labels.join(offered, on="id", how="left")
+                .select("id", "label",
+                        F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
+                        .alias("_new")))
+        parents = labels.select(F.col("id").alias("_new"), F.col("label").alias("_jump"))
+        jumped = (step.join(parents, on="_new", how="left")
+                  .select("id", F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new")))
+                          .alias("_next"), "label"))
+        jumped = jumped.checkpoint(eager=True)
+        moved = jumped.filter(F.col("_next") != F.col("label")).limit(1).count()
+        labels = jumped.select("id", F.col("_next").alias("label"))
         if moved == 0:
             break
     return labels.withColumnRenamed("label", "group_id")

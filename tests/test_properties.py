@@ -267,3 +267,14 @@ def test_partitioned_fact_tables_have_few_files_per_folder(spark, folder):
     assert folders and all("month_name=" in d for d in folders)
     for d in folders:
         assert len([f for f in os.listdir(d) if f.endswith(".parquet")]) <= 2, d
+
+
+def test_connected_groups_converge_on_a_long_chain(spark):
+    # Made-up graph: a 300-node chain, a separate pair and an isolated node.
+    ids = [f"n{i:03d}" for i in range(300)] + ["p1", "p2", "zz"]
+    nodes = spark.createDataFrame([(i,) for i in ids], "id string")
+    edges = spark.createDataFrame(
+        [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)] + [("p2", "p1")], "src string, dst string")
+    got = {r.id: r.group_id for r in geo.connected_groups(nodes, edges).collect()}
+    assert all(got[f"n{i:03d}"] == "n000" for i in range(300))
+    assert got["p1"] == got["p2"] == "p1" and got["zz"] == "zz"
