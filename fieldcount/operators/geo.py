@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcount.functions.geo import (
@@ -144,9 +144,9 @@ def kmeans_regions(locations: DataFrame, k: int = 8, seeds: tuple[int, ...] = (1
     longitude) with squared Euclidean distance in degrees.
 
     Spark ML's distributed k-means (k-means|| initialisation) runs from several
-    seeds to convergence; the fit with the smallest total squared distance is
-    kept.  Regions are renumbered 0..k'-1 and each centre is recomputed as the
-    mean of its members."""
+    seeds; the fit with the smallest total squared distance is kept and refined
+    by Lloyd steps until no location changes region.  Regions are renumbered
+    0..k'-1 and each centre is the mean of its members."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -160,11 +160,36 @@ def kmeans_regions(locations: DataFrame, k: int = 8, seeds: tuple[int, ...] = (1
         if cost < best_cost:
             best, best_cost = model, cost
     assigned = best.transform(pts).select("site_id", "latitude", "longitude", "region")
+    # Lloyd steps until no location changes region, so the result is an exact
+    # fixed point even if the fit stopped at its iteration limit.  The centres
+    # (at most k rows) are inlined as literals; each location picks the nearest.
+    while True:
+        centres = (assigned.groupBy("region")
+                   .agg(F.avg("latitude").alias("center_latitude"),
+                        F.avg("longitude").alias("center_longitude")))
+        table = sorted((r.region, r.center_latitude, r.center_longitude)
+                       for r in centres.collect())
+        dist = [(F.pow(F.col("latitude") - F.lit(lat), 2) + F.pow(F.col("longitude") - F.lit(lon), 2),
+                 region) for region, lat, lon in table]
+        nearest = F.least(*[d for d, _ in dist]) if len(dist) > 1 else dist[0][0]
+        choice = F.lit(None).cast("int")
+        for d, region in reversed(dist):
+            choice = F.when(d == nearest, F.lit(region)).otherwise(choice)
+        own = F.lit(None).cast("double")
+        for d, region in dist:
+            own = F.when(F.col("region") == F.lit(region), d).otherwise(own)
+        # Keep the current region on ties, so the loop cannot cycle.
+        step = assigned.withColumn(
+            "_next", F.when(own <= nearest, F.col("region")).otherwise(choice).cast("int"))
+        step = step.checkpoint(eager=True)
+        moved = step.filter(F.col("_next") != F.col("region")).limit(1).count()
+        assigned = step.select("site_id", "latitude", "longitude", F.col("_next").alias("region"))
+        if moved == 0:
+            break
     centres = (assigned.groupBy("region")
                .agg(F.avg("latitude").alias("center_latitude"),
                     F.avg("longitude").alias("center_longitude")))
     # Dense renumbering over at most k region ids.
-    from pyspark.sql import Window
     renum = centres.select("region", (F.dense_rank().over(Window.orderBy("region")) - 1)
                            .cast("int").alias("_region"), "center_latitude", "center_longitude")
     return (assigned.join(F.broadcast(renum), on="region")
