@@ -59,8 +59,8 @@ def site_point_clusters(spark: SparkSession, data_dir: str, zoom: int = 6,
     return geo.cluster_points(_sites(spark, data_dir), zoom, cell_px)
 
 
-NEARBY_SITE_PAIRS_SQL = """
-WITH loc AS (
+# Distinct located listings and the haversine distance of every pair of codes.
+_DISTANCE_CTES = """loc AS (
   SELECT DISTINCT site_id, latitude, longitude FROM sites
   WHERE site_id IS NOT NULL AND site_id <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL),
 d AS (
@@ -69,7 +69,10 @@ d AS (
            pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
            + cos(radians(a.latitude)) * cos(radians(b.latitude))
              * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS distance_km
-  FROM loc a JOIN loc b ON a.site_id < b.site_id)
+  FROM loc a JOIN loc b ON a.site_id < b.site_id)"""
+
+NEARBY_SITE_PAIRS_SQL = f"""
+WITH {_DISTANCE_CTES}
 SELECT site_a, site_b, min(distance_km) AS distance_km FROM d
 WHERE distance_km <= 2.0 GROUP BY site_a, site_b"""
 
@@ -79,6 +82,19 @@ def nearby_site_pairs(spark: SparkSession, data_dir: str, max_km: float = 2.0) -
     return geo.nearby_pairs(geo.site_locations(_sites(spark, data_dir)), max_km)
 
 
+SITE_PROXIMITY_GROUPS_SQL = f"""
+WITH RECURSIVE {_DISTANCE_CTES},
+links AS (
+  SELECT site_a AS a, site_b AS b FROM d WHERE distance_km <= 2.0
+  UNION SELECT site_b, site_a FROM d WHERE distance_km <= 2.0),
+reach(site_id, group_id) AS (
+  SELECT DISTINCT site_id, site_id FROM loc
+  UNION SELECT l.b, r.group_id FROM reach r JOIN links l ON l.a = r.site_id),
+groups AS (SELECT site_id, min(group_id) AS group_id FROM reach GROUP BY site_id)
+SELECT site_id, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size
+FROM groups"""
+
+
 def site_proximity_groups(spark: SparkSession, data_dir: str, max_km: float = 2.0) -> DataFrame:
     """Codes grouped by chains of sites less than ``max_km`` apart."""
     return geo.proximity_groups(geo.site_locations(_sites(spark, data_dir)), max_km)
