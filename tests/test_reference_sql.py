@@ -28,3 +28,15 @@ def test_job_matches_reference_sql(spark, folder, module, job):
     con = duck(folder)
     df = getattr(module, job)(spark, folder)
     assert_same_rows(df, con, getattr(module, f"{job.upper()}_SQL"))
+
+
+CORE_JOBS = [(facts, "abundance_fact"), (facts, "presence_fact"),
+             (selections, "site_abundance_summary"), (selections, "site_presence_summary"),
+             (quality, "input_quality_summary")]
+
+
+@pytest.mark.parametrize("module,job", CORE_JOBS, ids=[j for _, j in CORE_JOBS])
+def test_core_jobs_match_reference_sql_at_larger_scale(spark, module, job):
+    folder = data_dir("sf0.01")
+    assert_same_rows(getattr(module, job)(spark, folder), duck(folder),
+                     getattr(module, f"{job.upper()}_SQL"))
