@@ -27,6 +27,15 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_reading_quantiles(load_inputs(spark, data_dir).counts)
 
 
+APPROX_FREQUENT_SITES_SQL = """
+SELECT key_site, approx_share FROM (
+  SELECT substr(record_id,1,4) AS key_site,
+         count(*) / (SELECT count(*) FROM counts WHERE record_id IS DISTINCT FROM 'RecordID')
+           AS approx_share
+  FROM counts WHERE record_id IS DISTINCT FROM 'RecordID' GROUP BY 1)
+WHERE approx_share >= 0.01"""
+
+
 def approx_frequent_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key sites holding at least 1% of all readings."""
     return sketches.frequent_sites(load_inputs(spark, data_dir).counts)
