@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from fieldcount.llm.frames import free_name, with_chunks, without
+from fieldcount.llm.hash_exchange import Buckets
 from fieldcount.llm.text_arrays import Texts, covered, first_places
 
 WINDOW_WORDS = 20
@@ -24,26 +25,6 @@ CHUNK_BYTES = 8 << 20
 BUCKET_BYTES = 24 << 20
 
 
-def pack(hashes: np.ndarray, base: int) -> bytes:
-    """Ascending hashes from ``base`` on, as differences of as few bytes as they need."""
-    gaps = np.diff(hashes, prepend=np.uint64(base))
-    width = max(1, (int(gaps.max()).bit_length() + 7) // 8)
-    return bytes([width]) + gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
-
-
-def unpack(packed: bytes, base: int) -> np.ndarray:
-    width = packed[0]
-    gaps = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(-1, width)
-    full = np.zeros((len(gaps), 8), dtype=np.uint8)
-    full[:, :width] = gaps
-    return np.cumsum(full.view("<u8")[:, 0], dtype=np.uint64) + np.uint64(base)
-
-
-def bucket_bases(n: int) -> list[int]:
-    """Where each of n equal buckets of 64-bit hashes begins."""
-    return [-(-(i << 64) // n) for i in range(n)]
-
-
 def _windows(table: pa.Table, id_col: str, text_col: str, size: int):
     """The table in id order, the words of its texts, and each window's first word
     and hash."""
@@ -79,47 +60,19 @@ def remove_repeated_windows(docs: DataFrame, *, size: int = WINDOW_WORDS, id_col
     chunk = free_name(docs, "chunk")
     schema = StructType(list(docs.schema.fields)).add("n_words", LongType()).add("n_removed", LongType())
     chunked, total = with_chunks(docs, chunk, id_col, text_col, CHUNK_BYTES)
-    bases = bucket_bases(total // BUCKET_BYTES + 1)
-    edges = np.array(bases, dtype=np.uint64)
+    buckets = Buckets(total // BUCKET_BYTES + 1)
 
     def post(table: pa.Table) -> pa.Table:
         number = table[chunk][0].as_py()
         _, _, _, hashes = _windows(table, id_col, text_col, size)
-        distinct, _ = first_places(hashes)
-        cuts = np.append(np.searchsorted(distinct, edges), len(distinct))
-        full = np.flatnonzero(np.diff(cuts))
-        return pa.table({
-            "bucket": pa.array(full, pa.int32()),
-            "number": pa.array([number] * len(full), pa.int32()),
-            "hashes": pa.array([pack(distinct[cuts[b]:cuts[b + 1]], bases[b]) for b in full], pa.binary()),
-        })
-
-    def answer(table: pa.Table) -> pa.Table:
-        table = table.sort_by("number")
-        bucket = table["bucket"][0].as_py()
-        sent = [unpack(x.as_py(), bases[bucket]) for x in table["hashes"]]
-        hashes = np.concatenate(sent)
-        order = np.argsort(hashes, kind="stable")
-        ordered = hashes[order]
-        earlier = np.zeros(len(hashes), dtype=bool)
-        earlier[order[1:]] = ordered[1:] == ordered[:-1]
-        parts = np.split(earlier, np.cumsum([len(x) for x in sent])[:-1])
-        some = [i for i, x in enumerate(parts) if x.any()]
-        return pa.table({
-            "number": table["number"].combine_chunks().take(pa.array(some, pa.int64())),
-            "bucket": pa.array([bucket] * len(some), pa.int32()),
-            "earlier": pa.array([np.packbits(parts[i]).tobytes() for i in some], pa.binary()),
-        })
+        return buckets.post(number, first_places(hashes)[0])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, parts, places, hashes = _windows(table, id_col, text_col, size)
         distinct, firsts = first_places(hashes)
         repeated = np.ones(len(hashes), dtype=bool)
         repeated[firsts] = False
-        cuts = np.append(np.searchsorted(distinct, edges), len(distinct))
-        for bucket, bits in zip(answers["bucket"].to_pylist(), answers["earlier"].to_pylist()):
-            own = firsts[cuts[bucket]:cuts[bucket + 1]]
-            repeated[own[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)]] = True
+        repeated[firsts[buckets.found(distinct, answers)]] = True
         gone = covered(sum(map(len, parts)), places[repeated], size)
         kept, n_words, n_removed, n = [], [], [], 0
         for words in parts:
@@ -139,7 +92,7 @@ def remove_repeated_windows(docs: DataFrame, *, size: int = WINDOW_WORDS, id_col
         return table
 
     posted = chunked.groupBy(chunk).applyInArrow(post, "bucket int, number int, hashes binary")
-    answers = posted.groupBy("bucket").applyInArrow(answer, "number int, bucket int, earlier binary")
+    answers = buckets.answers(posted, earlier=True)
     return chunked.groupBy(chunk).cogroup(answers.groupBy("number")).applyInArrow(cut, schema)
 
 

@@ -52,7 +52,7 @@ def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return known[0][:n], known[1][:n]
 
 
-def _prefix_sums(values: np.ndarray) -> np.ndarray:
+def prefix_sums(values: np.ndarray) -> np.ndarray:
     out = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values, out=out[1:])
     return out
@@ -114,7 +114,7 @@ class Texts:
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span, the same wherever they stand."""
         powers, inverses = _powers_of(_BASE, len(self.data) + 1)
-        sums = _prefix_sums(_BYTE_VALUES[self.data] * powers[:-1])
+        sums = prefix_sums(_BYTE_VALUES[self.data] * powers[:-1])
         return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -140,7 +140,7 @@ class Words:
         if n < size:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         powers, inverses = _powers_of(_ROOT | 1, n)
-        sums = _prefix_sums(self.hashes() * powers)
+        sums = prefix_sums(self.hashes() * powers)
         hashes = mix((sums[size:] - sums[:-size]) * inverses[:n - size + 1])
         room = np.repeat(self.first[1:], self.counts)[:n - size + 1]
         at = np.flatnonzero(np.arange(size, n + 1) <= room)
@@ -179,3 +179,13 @@ def first_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = hashes[order]
     heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     return ordered[heads], np.minimum.reduceat(order, heads)
+
+
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes."""
+    n = len(data) - size + 1
+    if n < 1:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _powers_of(_BASE, len(data))
+    sums = prefix_sums(_BYTE_VALUES[data] * powers)
+    return mix((sums[size:] - sums[:-size]) * inverses[:n])
