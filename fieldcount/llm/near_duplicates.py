@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcount.llm.frames import free_name, written
-from fieldcount.llm.text_arrays import Texts, first_places, mix, prefix_sums
+from fieldcount.llm.text_arrays import Texts, first_places, mix
 from fieldcount.operators.geo import connected_groups
 
 SIMILARITY_PERCENT = 80
@@ -57,10 +57,15 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.bincount(text[first], minlength=len(texts))
 
 
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    text = F.col(f"`{text_col}`")
+    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+
 def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_shingles, node, signature): ``node`` is a hash of the whole set, NULL for an
+    """(id, text_key, n_shingles, node, signature): ``node`` is a hash of the whole set, NULL for an
     empty one."""
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    rows = _rows(docs, id_col, text_col)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,12 +81,12 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         values = ((hashes ^ (hashes >> np.uint64(29))) * seed) >> np.uint64(32)
                         signature[some, i] = np.minimum.reduceat(values, starts)
                 yield pa.RecordBatch.from_arrays([
-                    batch["id"].slice(first, end - first), pa.array(counts, pa.int64()),
+                    *[batch[c].slice(first, end - first) for c in ("id", "text_key")], pa.array(counts, pa.int64()),
                     pa.array(node.view(np.int64), mask=counts == 0),
                     pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int32).ravel()), COORDINATES).cast(
-                        pa.list_(pa.int32()))], names=["id", "n_shingles", "node", "signature"])
+                        pa.list_(pa.int32()))], names=["id", "text_key", "n_shingles", "node", "signature"])
 
-    return rows.mapInArrow(describe, "id long, n_shingles long, node long, signature array<int>")
+    return rows.mapInArrow(describe, "id long, text_key long, n_shingles long, node long, signature array<int>")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -102,17 +107,10 @@ def _matches(a: str, b: str) -> F.Column:
 
 
 def _texts(nodes: DataFrame, firsts: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(node, text): a text for each set.  Rows that share an id can add texts of other
-    sets, which readers recognise by their hash."""
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return written(nodes.join(firsts, "node").join(texts, "id").select("node", "text"))
-
-
-def _own_sets(nodes: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles and their number per text, and which texts do have the set ``node``."""
-    hashes, counts = shingle_sets(Texts.from_arrow(texts))
-    sums, ends = prefix_sums(mix(hashes)), np.cumsum(counts)
-    return hashes, counts, (sums[ends] - sums[ends - counts]).view(np.int64) == nodes.to_numpy()
+    """(node, text): one text for each set."""
+    sources, rows = nodes.join(firsts, "node").alias("s"), _rows(docs, id_col, text_col).alias("r")
+    same = (F.col("s.text_key") == F.col("r.text_key")) & F.col("s.id").eqNullSafe(F.col("r.id"))
+    return written(sources.join(rows, same).select("node", "text").dropDuplicates(["node"]))
 
 
 def _similar(common: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -126,11 +124,11 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)
-                (a, n_a, own_a), (b, n_b, own_b) = [_own_sets(rows[n], rows[t]) for n, t in (("src", "a"), ("dst", "b"))]
+                (a, n_a), (b, n_b) = [shingle_sets(Texts.from_arrow(rows[t])) for t in ("a", "b")]
                 pair_a, pair_b = [np.repeat(np.arange(len(rows)), n).astype(np.uint64) * STRIDE for n in (n_a, n_b)]
                 shared = np.isin(mix(a + pair_a), mix(b + pair_b))
                 common = np.bincount(np.repeat(np.arange(len(rows)), n_a)[shared], minlength=len(rows))
-                yield rows.select(["src", "dst"]).filter(pa.array(_similar(common, n_a + n_b) & own_a & own_b))
+                yield rows.select(["src", "dst"]).filter(pa.array(_similar(common, n_a + n_b)))
 
     both = pairs.join(texts.select(F.col("node").alias("dst"), F.col("text").alias("b")), "dst").join(
         texts.select(F.col("node").alias("src"), F.col("text").alias("a")), "src")
@@ -159,9 +157,9 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
         sides = []
         right = right.select(["all_node", "all_group", "all_text"]).rename_columns(["node", "group", "text"])
         for side in (left, right):
-            hashes, counts, own = _own_sets(side["node"], side["text"])
-            sides.append((hashes, np.repeat(np.arange(len(side)), counts), counts, own))
-        (a, row_a, n_a, own_a), (b, row_b, n_b, own_b) = sides
+            hashes, counts = shingle_sets(Texts.from_arrow(side["text"]))
+            sides.append((hashes, np.repeat(np.arange(len(side)), counts), counts))
+        (a, row_a, n_a), (b, row_b, n_b) = sides
         known = np.intersect1d(a, b)
         common = np.zeros((len(left), len(right)), np.float32)
         in_a, in_b = np.isin(a, known), np.isin(b, known)
@@ -175,7 +173,7 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
                 marks.append(mark)
             common += marks[0] @ marks[1].T
         group_a, group_b = left["group"].to_numpy(), right["group"].to_numpy()
-        linked = _similar(common, n_a[:, None] + n_b) & (group_a[:, None] != group_b) & own_a[:, None] & own_b
+        linked = _similar(common, n_a[:, None] + n_b) & (group_a[:, None] != group_b)
         src, dst = np.nonzero(linked)
         _, once = np.unique(np.stack([src, group_b[dst]]), axis=1, return_index=True)
         return pa.table({"src": left["node"].to_numpy()[src[once]], "dst": right["node"].to_numpy()[dst[once]]})
@@ -193,7 +191,8 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     described = written(_describe(docs, id_col, text_col))
     sets = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"))
-    firsts = described.filter("node IS NOT NULL AND id IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
+    source = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
+    firsts = described.filter("node IS NOT NULL").groupBy("node").agg(source.alias("s")).select("node", "s.id", "s.text_key")
     postings = written(_postings(sets))
     key = ["at", "value"]
 

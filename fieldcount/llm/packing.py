@@ -35,8 +35,9 @@ _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[:33] = False
 _WORD_BYTE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _LETTER = separator_table(bytes([*range(65, 91), *range(97, 123)]))
-# Apostrophes are left out, as they can open an ending such as 's.
-_MARK = separator_table(b'!"#$%&()*+,-./:;<=>?@[]^_{|}~')
+# Apostrophes can open an ending such as 's, and bars belong to the end-of-text marker.
+_MARK = separator_table(b'!"#$%&()*+,-./:;<=>?@[]^_{}~')
+_PRINTED = separator_table(bytes(range(33, 127)))
 
 
 def read_encoding(file: str) -> tiktoken.Encoding:
@@ -50,7 +51,7 @@ class WordwiseTokenizer:
     """Token ids of many texts, by tokenising each distinct word once.
 
     Byte-level BPE never joins a blank to the word before it, a punctuation mark to the
-    letter before it, or a line break to the letter after it, so texts can be cut there.
+    letter before it, or a single line break to the letter after it, so texts can be cut there.
     Words seen are remembered with their ids, up to ``most_ids`` ids in all, then
     forgotten; this changes the time taken, not the result.
     """
@@ -85,7 +86,8 @@ class WordwiseTokenizer:
         letters = _LETTER[data]
         begins[:-1] = (data[:-1] == 0x20) & _WORD_BYTE[data[1:]]
         begins[offsets[1:][offsets[1:] > 0] - 1] = False
-        begins[1:] |= (letters[:-1] & _MARK[data[1:]]) | ((data[:-1] == 0x0A) & letters[1:])
+        begins[1:] |= letters[:-1] & _MARK[data[1:]]
+        begins[2:] |= _PRINTED[data[:-2]] & (data[1:-1] == 0x0A) & letters[2:]
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
