@@ -8,7 +8,7 @@ from fieldcount.operators import quality, trends
 from fieldcount.plans.facts import survey_facts
 from fieldcount.plans.reference_sql import DECIMAL_RE, key_date, with_facts
 from fieldcount.sources.readers import load_inputs
-from fieldcount.sources.tables import read_table, table_location, write_table
+from fieldcount.sources.tables import read_table, source_tag, table_location, write_table
 
 _MISMATCH = "(site_id IS NULL OR site_id <> substr(record_id,1,4))"
 
@@ -149,7 +149,7 @@ def orphan_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table."""
     facts = survey_facts(spark, data_dir)
     orphans = quality.orphan_sightings(facts.inputs.sightings, facts.surveys)
-    path = table_location(spark, "quarantine", "orphan_sightings")
+    path = table_location(spark, "quarantine", "orphan_sightings", source_tag(data_dir))
     write_table(orphans, path)
     return read_table(spark, path, orphans.schema).select(*orphans.columns)
 

@@ -4,6 +4,7 @@ this metric at each site -- plus the map layers and legends drawn from it."""
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from fieldcount.plans.reference_sql import (
     with_facts,
 )
 from fieldcount.sources.readers import load_inputs
-from fieldcount.sources.tables import read_table, table_location, write_table
+from fieldcount.sources.tables import read_table, source_tag, table_location, write_table
 
 # Readings entered at or after this instant (UTC) count as late data.
 LATE_DATA_CUTOFF = datetime(2018, 1, 1, 0, 0, 0)
@@ -181,6 +182,17 @@ def site_metric_markers(spark: SparkSession, data_dir: str, subject: str = "abun
     return scales.marker_table(values, S.resolve_metric(subject, metric))
 
 
+def site_presence_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map markers of all falcon metrics for the default selection: one row per metric and
+    located site, with value, bin and popup label."""
+    layers = []
+    for metric in ("probs", "total_observed", "mean_observed"):
+        markers = site_metric_markers(spark, data_dir, "presence", metric)
+        layers.append(markers.select(*SITE_KEYS, F.lit(metric).alias("metric"), F.col("value").cast("double").alias("value"),
+                                     "bin", "label"))
+    return reduce(DataFrame.unionByName, layers)
+
+
 METRIC_VALUE_BINS_SQL = with_facts(f"""
 SELECT site_id, latitude, longitude, value, {_BIN_SQL} AS bin FROM vals, rngb""",
     presence_summary_ctes(DEFAULT_YEARS, DEFAULT_MONTHS) + ",\n" + _values_cte("probs", "psummary")
@@ -360,7 +372,7 @@ def site_metric_all_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute all seven metrics for every single year and month label and
     write them partitioned by year and month label for fast map requests."""
     table = all_selection_metrics(survey_facts(spark, data_dir))
-    path = table_location(spark, "site_metrics")
+    path = table_location(spark, "site_metrics", source_tag(data_dir))
     write_table(table, path, partition_by=["year", "month_name"])
     return read_table(spark, path, table.schema).select(*table.columns)
 
@@ -419,11 +431,11 @@ def abundance_incremental_merge(spark: SparkSession, data_dir: str,
     it by survey key, store the result and return it."""
     inputs = load_inputs(spark, data_dir)
     base = SurveyFacts(inputs, readings_filter=entered_before(cutoff)).abundance
-    base_path = table_location(spark, "incremental", "abundance_at_cutoff")
+    base_path = table_location(spark, "incremental", "abundance_at_cutoff", source_tag(data_dir))
     write_table(base, base_path)
     stored = read_table(spark, base_path, base.schema)
     late = inputs.counts.filter(~entered_before(cutoff))
     merged = merge_late_readings(stored, late, SurveyFacts(inputs))
-    merged_path = table_location(spark, "incremental", "abundance_merged")
+    merged_path = table_location(spark, "incremental", "abundance_merged", source_tag(data_dir))
     write_table(merged, merged_path)
     return read_table(spark, merged_path, merged.schema).select(*merged.columns)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +89,10 @@ def _read(spark: SparkSession, path: str, schema: StructType,
              else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in wanted
         ])
-    # CSV: everything is read as text, then renamed and converted by name.  Text
-    # columns keep 'NA' as typed; numeric columns turn it (and any non-number)
-    # into NULL on conversion.
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False,
+    # CSV: everything is read as text, then renamed and converted by name.  'NA' means
+    # missing in codes and names; typed counts keep it as text.  Numeric columns turn it
+    # (and any non-number) into NULL on conversion.  Quoted values may hold line breaks.
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True,
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     by_name: dict[str, str] = {}
     for c in raw.columns:
@@ -104,10 +105,15 @@ def _read(spark: SparkSession, path: str, schema: StructType,
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         c = F.col(f"`{src}`")
+        if f.name in CODES_AND_NAMES:
+            c = F.when(c != "NA", c)
         out.append(_convert(c, f.dataType).alias(f.name))
     return raw.select(*out)
 
 
+CODES_AND_NAMES = frozenset({"record_id", "site_id", "site_name"})
+
+
 def _convert(c, dtype: DataType):
     if isinstance(dtype, StringType):
         return c
@@ -158,11 +164,29 @@ def table_path(data_dir: str, name: str) -> str:
     return parquet
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> SurveyInputs:
-    """Lazily scan the four exports found in ``data_dir``."""
-    return SurveyInputs(
-        sites=read_sites(spark, table_path(data_dir, "sites")),
-        survey_log=read_survey_log(spark, table_path(data_dir, "survey_log")),
-        counts=read_counts(spark, table_path(data_dir, "counts")),
-        sightings=read_sightings(spark, table_path(data_dir, "sightings")),
-    )
+class FolderInputs:
+    """The exports found in one folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        return read_sites(self._spark, table_path(self._data_dir, "sites"))
+
+    @cached_property
+    def survey_log(self) -> DataFrame:
+        return read_survey_log(self._spark, table_path(self._data_dir, "survey_log"))
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return read_counts(self._spark, table_path(self._data_dir, "counts"))
+
+    @cached_property
+    def sightings(self) -> DataFrame:
+        return read_sightings(self._spark, table_path(self._data_dir, "sightings"))
+
+
+def load_inputs(spark: SparkSession, data_dir: str) -> FolderInputs:
+    """The exports in ``data_dir``; tables that a job does not use may be absent."""
+    return FolderInputs(spark, data_dir)

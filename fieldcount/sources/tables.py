@@ -10,7 +10,8 @@ the plan that produced it.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,9 +39,11 @@ def table_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def run_location(spark: SparkSession, *parts: str) -> str:
-    """A fresh, never-reused folder under the output root (for per-run state)."""
-    return "/".join([output_root(spark), *parts, uuid.uuid4().hex])
+def source_tag(source: str) -> str:
+    """A short, stable name for a folder of inputs, so that results of different inputs
+    never share a table.  A local path counts as absolute; a URI is taken as it is."""
+    full = source if "://" in source else os.path.abspath(source)
+    return hashlib.sha256(full.rstrip("/").encode()).hexdigest()[:16]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

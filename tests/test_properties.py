@@ -260,9 +260,9 @@ def test_cutoff_ignores_session_time_zone(spark):
 
 def test_partitioned_fact_tables_have_few_files_per_folder(spark, folder):
     import os
-    from fieldcount.sources.tables import table_location
+    from fieldcount.sources.tables import source_tag, table_location
     facts.survey_facts_build(spark, folder)
-    root = table_location(spark, "survey_facts", "abundance")
+    root = table_location(spark, "survey_facts", "abundance", source_tag(folder))
     folders = [d for d, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files)]
     assert folders and all("month_name=" in d for d in folders)
     for d in folders:
