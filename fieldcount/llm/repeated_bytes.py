@@ -21,7 +21,7 @@ from fieldcount.llm.text_arrays import Texts, covered, first_places, window_hash
 
 STRING_BYTES = 400
 GRAM_BYTES = 32
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 24 << 20
 
 
