@@ -10,9 +10,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -23,39 +22,37 @@ from fieldcount.operators.clean import usable_readings
 
 PROBABILITY_FLOOR = 1e-6
 
-# Category used for a missing site code or month (categories must not be empty).
-MISSING = "(missing)"
-
-
-def _date_features(df: DataFrame) -> DataFrame:
-    """Features of site, location and date: site code and month digit as
-    categories, coordinates (0 and a flag when missing) and day of month."""
-    return df.withColumns({
+#: A site's own mean weighs as much as the overall mean once it has this many surveys.
+PRIOR_SURVEYS = 10.0
+
+#: One-digit months of the survey keys.
+MONTHS = "123456789"
+
+
+def _features(rows: DataFrame, train: DataFrame, log_odds: bool = False) -> DataFrame:
+    """``rows`` with a vector ``features`` of site, location and date.
+
+    A site counts by the mean ``label`` of its surveys in ``train``, drawn towards the
+    overall mean the fewer it has; a site without any has the overall mean.  So the model
+    has the same few weights for any number of sites.  ``log_odds`` is for labels of 0 and
+    1.  Missing coordinates are 0 and flagged."""
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    shrunk = (F.sum("label") + F.lit(PRIOR_SURVEYS * overall)) / (F.count("label") + F.lit(PRIOR_SURVEYS))
+    sites = train.groupBy(F.col("site_id").alias("_code")).agg(shrunk.alias("_mean"))
+    effect = F.coalesce(F.col("_mean"), F.lit(overall))
+    if log_odds:
+        rate = F.least(F.greatest(effect, F.lit(PROBABILITY_FLOOR)), F.lit(1 - PROBABILITY_FLOOR))
+        effect = F.log(rate / (1 - rate))
+    numbers = {
+        "_effect": effect,
         "_has_loc": (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).cast("double"),
         "_lat": F.coalesce(F.col("latitude"), F.lit(0.0)),
         "_lon": F.coalesce(F.col("longitude"), F.lit(0.0)),
-        "_month": F.coalesce(F.col("month").try_cast("double"), F.lit(0.0)),
         "_day": F.coalesce(F.col("day").try_cast("double"), F.lit(0.0)),
-        "_site": F.coalesce(F.nullif(F.col("site_id"), F.lit("")), F.lit(MISSING)),
-        "_month_cat": F.coalesce(F.nullif(F.col("month"), F.lit("")), F.lit(MISSING)),
-    })
-
-
-# Size of the hashed space for site and month categories.  Hashing keeps the
-# model and the feature pipeline a fixed size however many sites there are (no
-# vocabulary is collected to the driver).  4096 keeps the linear model within
-# the normal-equation solver and the gradients small; collisions merge a few
-# sites when there are thousands of them.
-HASHED_FEATURES = 1 << 12
-
-
-def _feature_stages() -> list:
-    return [
-        FeatureHasher(inputCols=["_site", "_month_cat"], categoricalCols=["_site", "_month_cat"],
-                      outputCol="_cat_vec", numFeatures=HASHED_FEATURES),
-        VectorAssembler(inputCols=["_cat_vec", "_has_loc", "_lat", "_lon", "_day"],
-                        outputCol="features"),
-    ]
+        **{f"_month_{m}": F.col("month").eqNullSafe(m).cast("double") for m in MONTHS},
+    }
+    joined = rows.join(sites, F.col("site_id").eqNullSafe(F.col("_code")), "left").withColumns(numbers)
+    return VectorAssembler(inputCols=list(numbers), outputCol="features").transform(joined)
 
 
 def detection_examples(presence: DataFrame) -> DataFrame:
@@ -68,14 +65,15 @@ def detection_model(examples: DataFrame, train_years, score_years,
                     reg_param: float = 0.01) -> DataFrame:
     """Fit on ``train_years`` and score every example of ``score_years``: one row
     per scored example with its detection probability, kept inside (0, 1)."""
-    feats = _date_features(examples).withColumn("label", F.col("detected").cast("double"))
-    train = feats.filter(F.col("year").isin(list(train_years)))
-    score = feats.filter(F.col("year").isin(list(score_years)))
-    model = Pipeline(stages=[*_feature_stages(),
-                             LogisticRegression(regParam=reg_param, maxIter=100)]).fit(train)
+    labelled = examples.withColumn("label", F.col("detected").cast("double"))
+    train = labelled.filter(F.col("year").isin(list(train_years)))
+    score = labelled.filter(F.col("year").isin(list(score_years)))
+    # The tolerance ends the fit; with so few weights that takes tens of steps.
+    model = LogisticRegression(regParam=reg_param, maxIter=1000).fit(_features(train, train, log_odds=True))
     p = vector_to_array(F.col("probability"))[1]
     clipped = F.least(F.greatest(p, F.lit(PROBABILITY_FLOOR)), F.lit(1 - PROBABILITY_FLOOR))
-    return model.transform(score).select("record_id", "site_id", clipped.alias("probability"))
+    return model.transform(_features(score, train, log_odds=True)).select(
+        "record_id", "site_id", clipped.alias("probability"))
 
 
 def peak_count_model(surveys_located: DataFrame, reg_param: float = 0.01,
@@ -87,14 +85,14 @@ def peak_count_model(surveys_located: DataFrame, reg_param: float = 0.01,
     survey, zero rows included, so gaps get an expected count.  ``residual`` is
     the log ratio of observed to predicted; ``implausible`` marks counted surveys
     whose residual exceeds ``flag_sigma`` times the training residual spread."""
-    feats = _date_features(surveys_located).withColumn("label", F.log1p(F.col("max_count")))
-    train = feats.filter(F.col("n_readings").isNotNull())
+    labelled = surveys_located.withColumn("label", F.log1p(F.col("max_count")))
+    train = labelled.filter(F.col("n_readings").isNotNull())
     if train_years is not None:
         train = train.filter(F.col("year").isin(list(train_years)))
-    model = Pipeline(stages=[*_feature_stages(),
-                             LinearRegression(regParam=reg_param, maxIter=100)]).fit(train)
-    rmse = model.stages[-1].summary.rootMeanSquaredError
-    scored = model.transform(feats)
+    # So few weights are solved for directly, without iterations.
+    model = LinearRegression(regParam=reg_param, solver="normal").fit(_features(train, train))
+    rmse = model.summary.rootMeanSquaredError
+    scored = model.transform(_features(labelled, train))
     residual = F.col("label") - F.col("prediction")
     return scored.select(
         "record_id", "site_id", "year", "max_count", "n_readings",

@@ -24,8 +24,10 @@ def with_positions(df: DataFrame, order: list[Column], value: str | None = None,
     keys = list(group_by or [])
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range borders are sampled, so a second run could place rows differently.  Both uses
+    # below read the rows as they were placed once.
     ranged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order)
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
     piece = Window.partitionBy("_range", *keys).orderBy(*order)
     local = ranged.withColumn("_pos", F.row_number().over(piece))
     aggs = [F.count(F.lit(1)).alias("_n")]

@@ -1,7 +1,7 @@
 """Approximate aggregates for dashboards over the full reading history.
 
 Each uses a mergeable sketch that Spark combines map-side before the shuffle:
-HyperLogLog++ for distinct counts and the Greenwald-Khanna summary behind
+HyperLogLog for distinct counts, which starts as a short list of values, and the Greenwald-Khanna summary behind
 ``percentile_approx`` for quantiles, so memory per group is bounded however many
 rows a busy site holds.
 """
@@ -18,11 +18,12 @@ from fieldcount.operators.clean import non_header_readings, usable_readings
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_surveys(counts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per key site, the approximate number of distinct survey keys with readings."""
+def approx_distinct_surveys(counts: DataFrame, log2_registers: int = 13) -> DataFrame:
+    """Per key site, the approximate number of distinct survey keys with readings.
+    The relative error is about 0.8 / sqrt(2 ** ``log2_registers``)."""
     return (non_header_readings(counts).groupBy(key_site("record_id").alias("key_site"))
-            .agg(F.greatest(F.lit(1), F.approx_count_distinct("record_id", rsd))
-                 .cast("bigint").alias("approx_surveys")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("record_id", log2_registers)).alias("distinct"))
+            .select("key_site", F.greatest(F.lit(1), "distinct").cast("bigint").alias("approx_surveys")))
 
 
 def approx_median_peak(surveys: DataFrame) -> DataFrame:

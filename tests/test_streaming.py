@@ -75,6 +75,23 @@ def test_first_detection_alerts_once(spark, deliveries):
     assert log.count() == log.select("key_site").distinct().count() == sites.current().count()
 
 
+def test_first_detection_keeps_times_that_a_zone_skips(spark):
+    # Made-up sightings; the first was entered in the hour that Vancouver's clocks skip.
+    rows = spark.sql("""SELECT * FROM VALUES
+        ('AAAA2015701', 'AAAA', '1', TIMESTAMP_NTZ'2015-03-08 02:30:00'),
+        ('AAAA2015702', 'AAAA', '1', TIMESTAMP_NTZ'2015-03-08 03:10:00') AS t(record_id, site_id, count, loaded_at)""")
+    landing = tempfile.mkdtemp(prefix="landing-zone-")
+    deliver(rows, landing, "a", 1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Vancouver")
+    try:
+        sites, _ = jobs.maintain_first_detections(spark, landing, tempfile.mkdtemp(prefix="stream-zone-"))
+        (row,) = sites.current().select("first_record_id", F.col("first_loaded_at").cast("string").alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("AAAA2015701", "2015-03-08 02:30:00")
+
+
 def test_rerun_without_new_files_changes_nothing(spark, deliveries):
     folder, parts = deliveries
     landing = tempfile.mkdtemp(prefix="landing-again-")
