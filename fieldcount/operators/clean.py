@@ -94,29 +94,3 @@ def decode_survey_log(survey_log: DataFrame) -> DataFrame:
         month_label(month).alias("month_name"),
         survey_date(year, month, day).alias("survey_date"),
     )
-
-
-def decode_record_id(df: DataFrame, with_site: bool = False,
-                     record_id: str = "record_id") -> DataFrame:
-    """Add year, month and day decoded from the survey key; with ``with_site``
-    also replace ``site_id`` by the key's site code (as counted surveys do)."""
-    out = with_key_parts(df, record_id)
-    if with_site:
-        out = out.withColumn("site_id", key_site(record_id))
-    return out
-
-
-def with_month_name(df: DataFrame, month: str = "month") -> DataFrame:
-    """Add ``month_name``: 'July' for month '7', 'August' for any other month."""
-    return df.withColumn("month_name", month_label(month))
-
-
-def with_survey_date(df: DataFrame) -> DataFrame:
-    """Add ``survey_date`` from the year, month and day columns (NULL if invalid)."""
-    return df.withColumn("survey_date", survey_date("year", "month", "day"))
-
-
-def coerce_numeric(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Parse a text column as a number: a decimal (blanks around it ignored,
-    exponent allowed) or NULL for anything else, never an error."""
-    return df.withColumn(name or column, parse_count(column))

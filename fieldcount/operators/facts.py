@@ -8,10 +8,10 @@ usable reading -- a survey that found nothing is a zero, not a missing row.
 number of falcons seen.
 
 Both tables are matched to the site list by code; a code listed k times yields k
-rows, exactly as an ordinary left join does.  The plans are arranged so that the
-expensive work (aggregating readings, joining sightings) happens on one row per
-survey *before* the site join multiplies rows, and the distinct-survey view used
-by the analyses never needs the site join at all.
+rows, exactly as an ordinary left join does.  Readings and log lines are grouped in
+one pass into survey groups, each with the number of log lines it stands for.
+Sightings join these groups, and site summaries and analyses use them directly;
+only the fact tables themselves repeat rows and join the site list.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcount.functions.keys import key_site, month_label, parse_count, survey_date
@@ -46,6 +46,12 @@ SURVEY_COLUMNS = [
 ]
 
 
+def reading_statistics() -> dict[str, Column]:
+    """Peak, mean, sample sd and total of the readings of a group."""
+    return {"max_count": F.max("count"), "avg_count": F.avg("count"),
+            "sd_count": F.stddev_samp("count"), "total_count": F.sum("count")}
+
+
 def survey_stats(usable: DataFrame) -> DataFrame:
     """Per counted survey: peak, mean, sample sd, total and number of readings.
 
@@ -54,10 +60,7 @@ def survey_stats(usable: DataFrame) -> DataFrame:
     readings), and Spark combines partial aggregates before the shuffle.
     """
     return (usable.groupBy("record_id")
-            .agg(F.max("count").alias("max_count"),
-                 F.avg("count").alias("avg_count"),
-                 F.stddev_samp("count").alias("sd_count"),
-                 F.sum("count").alias("total_count"),
+            .agg(*[c.alias(name) for name, c in reading_statistics().items()],
                  F.count(F.lit(1)).alias("n_readings"))
             .select("record_id", key_site("record_id").alias("site_id"),
                     "max_count", "avg_count", "sd_count", "total_count", "n_readings"))
@@ -77,22 +80,42 @@ def missing_surveys(survey_log: DataFrame, counted: DataFrame) -> DataFrame:
             .select("x", "record_id", "site_id"))
 
 
-def zero_rows(missing: DataFrame) -> DataFrame:
-    """Zero facts for surveys that found nothing: peak, mean and total 0; sd and
-    number of readings NULL; the site is the log's own typed code."""
-    return missing.select(
-        "record_id", "site_id",
-        F.lit(0.0).alias("max_count"),
-        F.lit(0.0).alias("avg_count"),
-        F.lit(None).cast("double").alias("sd_count"),
-        F.lit(0.0).alias("total_count"),
-        F.lit(None).cast("bigint").alias("n_readings"),
-    )
-
+def survey_groups(usable: DataFrame, survey_log: DataFrame) -> DataFrame:
+    """Counted surveys, and logged surveys without a usable reading as zeros.
 
-def append_zero_surveys(counted: DataFrame, zeros: DataFrame) -> DataFrame:
-    """Counted and zero surveys together, matching columns by name."""
-    return counted.unionByName(zeros)
+    A counted survey is one row.  A survey that found nothing is one row per site code
+    typed in the log, with peak, mean and total 0 and neither sd nor number of readings.
+    ``n_rows`` says how many log lines the row stands for (1 if counted).  Readings
+    and log lines are grouped together, so the readings are read once.
+    """
+    reading = usable.select("record_id", F.lit(None).cast("string").alias("typed_site"),
+                            F.lit(False).alias("logged"), "count")
+    line = survey_log.select("record_id", F.col("site_id").alias("typed_site"),
+                             F.lit(True).alias("logged"), F.lit(None).cast("double").alias("count"))
+    groups = (reading.unionByName(line).groupBy("record_id", "typed_site", "logged")
+              .agg(*[c.alias(name) for name, c in reading_statistics().items()],
+                   F.count(F.lit(1)).alias("n")))
+    logged = F.col("logged")
+    never_counted = F.min("logged").over(Window.partitionBy("record_id"))
+
+    def if_counted(value: Column, otherwise: Column) -> Column:
+        return F.when(logged, otherwise).otherwise(value)
+
+    return (groups.withColumn("never_counted", never_counted)
+            .filter(~logged | F.col("never_counted"))
+            .select("record_id",
+                    if_counted(key_site("record_id"), F.col("typed_site")).alias("site_id"),
+                    *[if_counted(F.col(c), F.lit(0.0)).alias(c) for c in ("max_count", "avg_count")],
+                    "sd_count",
+                    if_counted(F.col("total_count"), F.lit(0.0)).alias("total_count"),
+                    F.when(~logged, F.col("n")).alias("n_readings"),
+                    if_counted(F.lit(1).cast("bigint"), F.col("n")).alias("n_rows")))
+
+
+def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
+    """Every row as often as ``times`` says (at least 1)."""
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), times))
+    return df.withColumn("_copy", copies).drop("_copy")
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -141,24 +164,6 @@ def fill_presence(joined: DataFrame) -> DataFrame:
             .withColumn("sighting_count", F.coalesce(F.col("mean_sighted"), F.lit(0.0))))
 
 
-def build_abundance(counts: DataFrame, sites: DataFrame,
-                    survey_log: DataFrame | None = None) -> DataFrame:
-    """The abundance fact from raw readings and sites; with a survey log, logged
-    surveys without usable readings are added as zero rows."""
-    usable = usable_readings(counts)
-    rows = survey_stats(usable)
-    if survey_log is not None:
-        rows = append_zero_surveys(rows, zero_rows(missing_surveys(survey_log, rows)))
-    core = with_calendar(rows).select(*[c for c in ABUNDANCE_COLUMNS if c not in SITE_COLUMNS])
-    return attach_sites(core, clean_sites(sites)).select(*ABUNDANCE_COLUMNS)
-
-
-def build_presence(sightings: DataFrame, abundance: DataFrame, sites: DataFrame) -> DataFrame:
-    """The presence fact: every abundance row with its detection flag and falcons
-    seen, matched to the site list once more."""
-    return presence_from_abundance(abundance, sighting_stats(sightings), clean_sites(sites))
-
-
 def survey_date_of(df: DataFrame) -> Column:
     return survey_date(F.col("year"), F.col("month"), F.col("day"))
 
@@ -207,17 +212,19 @@ class SurveyFacts:
         return missing_surveys(self.inputs.survey_log, self.stats)
 
     @cached_property
-    def zeros(self) -> DataFrame:
-        return zero_rows(self.missing)
+    def groups(self) -> DataFrame:
+        """Survey groups with calendar columns and ``n_rows``, the number of abundance
+        rows of each before the site join."""
+        if self.zero_fill:
+            return with_calendar(survey_groups(self.usable, self.inputs.survey_log))
+        return with_calendar(self.stats.withColumn("n_rows", F.lit(1).cast("bigint")))
 
     @cached_property
     def core(self) -> DataFrame:
         """Abundance rows before the site join: one per counted survey plus one per
         zero log row, with calendar columns."""
-        rows = self.stats
-        if self.zero_fill:
-            rows = append_zero_surveys(rows, self.zeros)
-        return with_calendar(rows).select(*[c for c in ABUNDANCE_COLUMNS if c not in SITE_COLUMNS])
+        return (repeat_rows(self.groups, F.col("n_rows"))
+                .select(*[c for c in ABUNDANCE_COLUMNS if c not in SITE_COLUMNS]))
 
     @cached_property
     def abundance(self) -> DataFrame:
@@ -226,33 +233,30 @@ class SurveyFacts:
     @cached_property
     def surveys(self) -> DataFrame:
         """Distinct surveys: abundance rows with repeats from the log or from the
-        site list counted once.  Counted surveys are already unique per key, so
-        only the (small) set of zero rows is deduplicated."""
-        counted = with_calendar(self.stats)
-        cols = SURVEY_COLUMNS
-        if not self.zero_fill:
-            return counted.select(*cols)
-        zeros = with_calendar(self.zeros.dropDuplicates(["record_id", "site_id"]))
-        return counted.select(*cols).unionByName(zeros.select(*cols))
+        site list counted once."""
+        return self.groups.select(*SURVEY_COLUMNS)
 
     @cached_property
     def sighting_groups(self) -> DataFrame:
         return sighting_stats(self.inputs.sightings)
 
     @cached_property
-    def presence_core(self) -> DataFrame:
-        """Presence rows before the site joins: one per abundance core row."""
-        spine = self.core.select("record_id", "site_id", "year", "month", "day", "month_name")
-        spine = spine.withColumn("survey_date", survey_date_of(spine))
+    def detection_groups(self) -> DataFrame:
+        """Survey groups with their detection flag and falcons seen."""
+        spine = self.groups.select("record_id", "site_id", "year", "month", "day", "month_name", "n_rows")
         return align_sightings(spine, self.sighting_groups)
 
     @cached_property
     def presence(self) -> DataFrame:
         """Presence fact: the spine is the abundance table (k rows for a code
-        listed k times), matched to the site list once more, hence k*k rows."""
-        site_keys = self.located_sites.select("site_id")
-        spine = self.presence_core.join(site_keys, on="site_id", how="left")
-        return attach_sites(spine, self.located_sites).select(*PRESENCE_COLUMNS)
+        listed k times), matched to the site list once more, hence k*k rows.  One
+        join does both: each listing carries k."""
+        listed = F.count(F.lit(1)).over(Window.partitionBy("site_id"))
+        listings = self.located_sites.withColumn("n_listed", listed)
+        spine = self.detection_groups.withColumn("survey_date", survey_date_of(self.detection_groups))
+        located = spine.join(listings, on="site_id", how="left")
+        times = F.col("n_rows") * F.coalesce(F.col("n_listed"), F.lit(1))
+        return repeat_rows(located, times).select(*PRESENCE_COLUMNS)
 
     @cached_property
     def survey_detections(self) -> DataFrame:

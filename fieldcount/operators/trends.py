@@ -141,30 +141,37 @@ def detection_rates(detections: DataFrame, by: list[str], with_mean: bool = Fals
     return out.select(*cols)
 
 
-def survey_outliers(surveys: DataFrame, factor: float = 10.0) -> DataFrame:
+def survey_outliers(surveys: DataFrame, factor: float = 10.0, parts: int = 64) -> DataFrame:
     """Surveys whose peak exceeds ``factor`` times their site's median peak.
 
     The exact median per site (``percentile``) keeps one counter per distinct peak
     value, so its memory is bounded by distinct values, not by the number of
-    surveys of a busy site; medians (one row per site) are then joined back."""
+    surveys of a busy site.  Medians are joined back on site and part: each site's
+    surveys are dealt over ``parts`` parts by their key, so a busy site fills no task."""
     s = surveys.filter(F.col("site_id").isNotNull())
     med = s.groupBy("site_id").agg(F.percentile("max_count", 0.5).alias("site_median"))
-    return (s.join(med, on="site_id")
-            .filter((F.col("site_median") > 0) & (F.col("max_count") > F.lit(factor) * F.col("site_median")))
+    med = (med.filter(F.col("site_median") > 0)
+           .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    dealt = s.withColumn("part", F.pmod(F.hash("record_id"), F.lit(parts)))
+    return (dealt.join(med, on=["site_id", "part"])
+            .filter(F.col("max_count") > F.lit(factor) * F.col("site_median"))
             .select("record_id", "site_id", "max_count", "site_median",
                     (F.col("max_count") / F.col("site_median")).alias("ratio")))
 
 
-def grid_cell_abundance(selected: DataFrame, cells_per_degree: int = 10) -> DataFrame:
+def grid_cell_abundance(surveys: DataFrame, located_sites: DataFrame,
+                        cells_per_degree: int = 10) -> DataFrame:
     """Total peak count, surveys and sites per grid cell of 1/cells_per_degree
-    degrees, over located distinct surveys of a selection."""
+    degrees, over distinct surveys.  A site listed at several places counts at each."""
     k = float(cells_per_degree)
-    rows = (selected.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-            .select("record_id", "site_id", "latitude", "longitude", "max_count").distinct())
-    return (rows.groupBy(F.floor(F.col("latitude") * k).cast("bigint").alias("cell_lat"),
-                         F.floor(F.col("longitude") * k).cast("bigint").alias("cell_lon"))
-            .agg(_count().alias("n_surveys"), F.count_distinct("site_id").alias("n_sites"),
-                 F.sum("max_count").alias("total_peak")))
+    places = (located_sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select("site_id", "latitude", "longitude").distinct())
+    per_site = surveys.groupBy("site_id").agg(_count().alias("n"), F.sum("max_count").alias("total"))
+    return (per_site.join(places, on="site_id")
+            .groupBy(F.floor(F.col("latitude") * k).cast("bigint").alias("cell_lat"),
+                     F.floor(F.col("longitude") * k).cast("bigint").alias("cell_lon"))
+            .agg(F.sum("n").alias("n_surveys"), F.count_distinct("site_id").alias("n_sites"),
+                 F.sum("total").alias("total_peak")))
 
 
 def zero_survey_share(surveys: DataFrame) -> DataFrame:
@@ -174,13 +181,16 @@ def zero_survey_share(surveys: DataFrame) -> DataFrame:
             .withColumn("zero_share", F.col("n_zero") / F.col("n_surveys")))
 
 
-def unknown_site_surveys(abundance_core: DataFrame, located_sites: DataFrame) -> DataFrame:
+def unknown_site_surveys(groups: DataFrame, located_sites: DataFrame) -> DataFrame:
     """Abundance rows whose site code is NULL or not listed, grouped by code."""
-    listed = located_sites.select("site_id").distinct()
-    unlocated = abundance_core.join(listed, on="site_id", how="left_anti")
-    return (unlocated.groupBy("site_id")
-            .agg(_count().alias("n_surveys"), F.count(F.when(_zero(), 1)).alias("n_zero"),
-                 F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+    rows = F.col("n_rows")
+    per_site = (groups.groupBy("site_id")
+                .agg(F.sum(rows).alias("n_surveys"),
+                     F.sum(F.when(_zero(), rows).otherwise(0)).alias("n_zero"),
+                     F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+    # An anti join would be moved below the grouping, onto single surveys.
+    listed = located_sites.select("site_id").distinct().withColumn("listed", F.lit(True))
+    return per_site.join(listed, on="site_id", how="left").filter(F.col("listed").isNull()).drop("listed")
 
 
 def mislabelled_month_surveys(abundance: DataFrame) -> DataFrame:

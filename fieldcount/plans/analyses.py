@@ -190,8 +190,9 @@ GROUP BY 1, 2""")
 
 def grid_cell_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total peak count and surveys per 0.1-degree cell, default selection."""
-    fact = survey_facts(spark, data_dir).abundance
-    return trends.grid_cell_abundance(S.filter_period(fact, S.DEFAULT_YEARS, S.DEFAULT_MONTHS))
+    facts = survey_facts(spark, data_dir)
+    surveys = S.filter_period(facts.surveys, S.DEFAULT_YEARS, S.DEFAULT_MONTHS)
+    return trends.grid_cell_abundance(surveys, facts.located_sites)
 
 
 ZERO_SURVEY_SHARE_SQL = with_facts("""

@@ -166,7 +166,7 @@ GROUP BY site_id""")
 def unknown_site_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveys whose site code is not listed, grouped by code."""
     facts = survey_facts(spark, data_dir)
-    return trends.unknown_site_surveys(facts.core, facts.located_sites)
+    return trends.unknown_site_surveys(facts.groups, facts.located_sites)
 
 
 MISLABELLED_MONTH_SURVEYS_SQL = with_facts("""

@@ -44,16 +44,27 @@ def _summary_ctes(source="abundance_fact", rounded=True, percent=True, measured=
     return abundance_summary_ctes(source, DEFAULT_YEARS, DEFAULT_MONTHS, rounded, percent, measured)
 
 
+def abundance_of(facts: SurveyFacts, years, months, rounded: bool = True, percent: bool = True) -> DataFrame:
+    """The abundance summary per site of the chosen years and month labels."""
+    per_site = S.survey_abundance(S.filter_period(facts.groups, years, months), facts.located_sites)
+    return S.abundance_metrics(per_site, rounded, percent)
+
+
+def presence_of(facts: SurveyFacts, years, months, rounded: bool = True) -> DataFrame:
+    """The falcon summary per site of the chosen years and month labels."""
+    groups = S.filter_period(facts.detection_groups, years, months)
+    return S.presence_metrics(S.survey_presence(groups, facts.located_sites), rounded)
+
+
 def site_metric(facts: SurveyFacts, subject: str, years, months, metric: str | None = None,
                 rounded: bool = True, percent: bool = True) -> DataFrame:
-    """The user query: choose a fact, filter the period, summarise per site and
+    """The user query: choose a subject and period, summarise per site and
     expose the chosen registered metric as ``value``."""
     metric = S.resolve_metric(subject, metric)
     if subject == "abundance":
-        summary = S.site_abundance(S.filter_period(facts.abundance, years, months),
-                                   rounded=rounded, percent=percent)
+        summary = abundance_of(facts, years, months, rounded, percent)
     else:
-        summary = S.site_presence(S.filter_period(facts.presence, years, months), rounded=rounded)
+        summary = presence_of(facts, years, months, rounded)
     return S.select_metric(summary, metric)
 
 
@@ -89,8 +100,7 @@ SITE_ABUNDANCE_SUMMARY_SQL = with_facts("SELECT * FROM summary", _summary_ctes()
 def site_abundance_summary(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS,
                            months=DEFAULT_MONTHS) -> DataFrame:
     """Per-site surveys, total, mean and percentage share of peak counts (rounded)."""
-    fact = survey_facts(spark, data_dir).abundance
-    return S.site_abundance(S.filter_period(fact, years, months))
+    return abundance_of(survey_facts(spark, data_dir), years, months)
 
 
 SITE_ABUNDANCE_UNROUNDED_SQL = with_facts(
@@ -100,8 +110,7 @@ SITE_ABUNDANCE_UNROUNDED_SQL = with_facts(
 def site_abundance_unrounded(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS,
                              months=DEFAULT_MONTHS) -> DataFrame:
     """Per-site summary without rounding, share as a fraction of the total."""
-    fact = survey_facts(spark, data_dir).abundance
-    return S.site_abundance(S.filter_period(fact, years, months), rounded=False, percent=False)
+    return abundance_of(survey_facts(spark, data_dir), years, months, rounded=False, percent=False)
 
 
 SITE_ABUNDANCE_WITHOUT_ZERO_FILL_SQL = with_facts("SELECT * FROM summary", _summary_ctes(
@@ -111,8 +120,8 @@ SITE_ABUNDANCE_WITHOUT_ZERO_FILL_SQL = with_facts("SELECT * FROM summary", _summ
 def site_abundance_without_zero_fill(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS,
                                      months=DEFAULT_MONTHS) -> DataFrame:
     """Per-site summary over counted surveys only (no zero rows), unrounded."""
-    fact = survey_facts(spark, data_dir, zero_fill=False).abundance
-    return S.site_abundance(S.filter_period(fact, years, months), rounded=False, percent=False)
+    facts = survey_facts(spark, data_dir, zero_fill=False)
+    return abundance_of(facts, years, months, rounded=False, percent=False)
 
 
 SITE_PRESENCE_SUMMARY_SQL = with_facts(f"""
@@ -128,8 +137,7 @@ GROUP BY site_id, latitude, longitude""")
 def site_presence_summary(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS,
                           months=DEFAULT_MONTHS) -> DataFrame:
     """Per-site falcons seen, detections, surveys and detection probability."""
-    fact = survey_facts(spark, data_dir).presence
-    return S.site_presence(S.filter_period(fact, years, months))
+    return presence_of(survey_facts(spark, data_dir), years, months)
 
 
 SITE_METRIC_SELECTION_SQL = with_facts(f"""
@@ -348,10 +356,8 @@ def all_selection_metrics(facts: SurveyFacts, years=S.ALL_YEARS, months=S.ALL_MO
     len(years) * len(months) rows -- so broadcasting them is bounded by the
     parameters, not by the data."""
     keys = ["year", "month_name", *SITE_KEYS]
-    ab = (S.drop_unmeasured(S.filter_period(facts.abundance, years, months))
-          .groupBy(*keys)
-          .agg(F.count(F.lit(1)).alias("n_counts"), F.sum("max_count").alias("sum_count"),
-               F.avg("max_count").alias("mean_count")))
+    by = ("year", "month_name")
+    ab = S.survey_abundance(S.filter_period(facts.groups, years, months), facts.located_sites, by)
     totals = ab.groupBy("year", "month_name").agg(F.sum("sum_count").alias("_total"))
     ab = (ab.join(F.broadcast(totals), on=["year", "month_name"], how="left")
           .select(*keys, "n_counts", "sum_count",
@@ -359,10 +365,9 @@ def all_selection_metrics(facts: SurveyFacts, years=S.ALL_YEARS, months=S.ALL_MO
                   S.round_half_even(F.lit(100.0) * F.col("sum_count")
                                     / F.when(F.col("_total") != 0, F.col("_total")), 2)
                   .alias("prop_count")))
-    pr = (S.filter_period(facts.presence, years, months).groupBy(*keys)
-          .agg(S.round_half_even(F.sum("sighting_count"), 2).alias("total_observed"),
-               S.round_half_even(F.avg("sighting_count"), 2).alias("mean_observed"),
-               S.round_half_even(F.sum("detected") / F.count(F.lit(1)), 3).alias("probs")))
+    pr = S.presence_metrics(S.survey_presence(
+        S.filter_period(facts.detection_groups, years, months), facts.located_sites, by)
+    ).drop("n_obs", "n_days")
     return _full_outer(ab, pr, keys).select(
         *keys, "n_counts", "sum_count", "mean_count", "prop_count",
         "total_observed", "mean_observed", "probs")
@@ -394,8 +399,7 @@ def late_data_restatement(spark: SparkSession, data_dir: str,
     inputs = load_inputs(spark, data_dir)
 
     def summary(facts: SurveyFacts, tag: str) -> DataFrame:
-        s = S.site_abundance(S.filter_period(facts.abundance, DEFAULT_YEARS, DEFAULT_MONTHS),
-                             rounded=False, percent=False)
+        s = abundance_of(facts, DEFAULT_YEARS, DEFAULT_MONTHS, rounded=False, percent=False)
         return s.select(*SITE_KEYS, F.col("n_counts").alias(f"n_counts_{tag}"),
                         F.col("sum_count").alias(f"sum_count_{tag}"))
 

@@ -5,12 +5,13 @@ CSV readers return what the Parquet readers return."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldcount.plans import analyses, facts, selections
+from fieldcount.plans import analyses, facts, quality, selections
 from fieldcount.sources import readers
 from tests.conftest import data_dir
 
@@ -40,6 +41,29 @@ def test_period_filter_and_pruning_reach_the_scan(spark):
     assert all("loaded_at" not in line and "obs_id" not in line for line in counts_scan)
 
 
+def run_lines(df) -> list[str]:
+    """Lines of the plan that ran, without the first drafts that it also prints."""
+    lines, draft = [], None
+    for line in physical(df).splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if draft is not None and indent > draft:
+            continue
+        draft = indent if "== Initial Plan ==" in line else None
+        lines.append(line)
+    return lines
+
+
+@pytest.mark.parametrize("job", [
+    selections.site_abundance_summary, selections.site_presence_summary,
+    selections.site_metric_selection, analyses.grid_cell_abundance, quality.unknown_site_surveys])
+def test_readings_are_read_once_and_summed_by_site_before_the_site_join(spark, job):
+    df = job(spark, data_dir("sf0.001"))
+    joins = re.findall(r"Join \w+, \(site_id.*\n.*", df._jdf.queryExecution().optimizedPlan().toString())
+    assert joins and all(re.search(r":- Aggregate \[site_id", j) for j in joins), joins
+    df.collect()
+    assert sum("FileScan" in line and "counts.parquet" in line for line in run_lines(df)) == 1
+
+
 def test_windows_are_partitioned(spark):
     # The ranking windows are partitioned by year or site; the only global
     # ordering runs on range-partitioned rows with per-range offsets.

@@ -179,21 +179,30 @@ def test_incremental_merge_is_idempotent(spark, folder):
     assert sorted(once.collect()) == sorted(twice.collect()) == sorted(full.abundance.collect())
 
 
-def test_composed_operators_equal_the_fact_builder(spark):
-    from fieldcount.operators.facts import SurveyFacts, build_abundance, build_presence
+def test_facts_equal_a_build_by_anti_join_and_union(spark):
+    from fieldcount.operators.clean import clean_sites, usable_readings
+    from fieldcount.operators.facts import (ABUNDANCE_COLUMNS, SurveyFacts, attach_sites, missing_surveys,
+                                            presence_from_abundance, sighting_stats, survey_stats,
+                                            with_calendar)
     from fieldcount.sources.readers import load_inputs
     from collections import Counter
 
     def rows(df):
         return Counter(tuple(r) for r in df.collect())
+
     inputs = load_inputs(spark, data_dir("odd"))
-    built = SurveyFacts(inputs)
-    abundance = build_abundance(inputs.counts, inputs.sites, inputs.survey_log)
-    assert rows(abundance) == rows(built.abundance)
-    presence = build_presence(inputs.sightings, abundance, inputs.sites)
-    assert rows(presence) == rows(built.presence)
-    without_log = build_abundance(inputs.counts, inputs.sites)
-    assert rows(without_log) == rows(SurveyFacts(inputs, zero_fill=False).abundance)
+    sites, stats = clean_sites(inputs.sites), survey_stats(usable_readings(inputs.counts))
+    zeros = missing_surveys(inputs.survey_log, stats).selectExpr(
+        "record_id", "site_id", "0D max_count", "0D avg_count", "CAST(NULL AS DOUBLE) sd_count",
+        "0D total_count", "CAST(NULL AS BIGINT) n_readings")
+
+    def fact(df):
+        return attach_sites(with_calendar(df), sites).select(*ABUNDANCE_COLUMNS)
+    built, abundance = SurveyFacts(inputs), fact(stats.unionByName(zeros))
+    assert rows(built.abundance) == rows(abundance)
+    assert rows(built.presence) == rows(
+        presence_from_abundance(abundance, sighting_stats(inputs.sightings), sites))
+    assert rows(SurveyFacts(inputs, zero_fill=False).abundance) == rows(fact(stats))
 
 
 def test_grouped_positions_and_dense_rank_match_brute_force(spark):
