@@ -46,7 +46,7 @@ def run_lines(df) -> list[str]:
     lines, draft = [], None
     for line in physical(df).splitlines():
         indent = len(line) - len(line.lstrip(" :+-"))
-        if draft is not None and indent > draft:
+        if draft is not None and indent >= draft:
             continue
         draft = indent if "== Initial Plan ==" in line else None
         lines.append(line)
