@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
-from fieldcount.llm.frames import without
+from fieldcount.llm.frames import free_name, without
 from fieldcount.llm.text_arrays import WHITE_SPACE, Texts
 
 BUCKETS = 8192
@@ -136,10 +136,15 @@ def fit_languages(texts: list[str], labels: list[str], *, epochs: int = 12, rate
 def sample_languages(docs: DataFrame, usable: Column, *, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang") -> tuple[list[str], list[str]]:
     """Texts and labels of at most SAMPLE_DOCUMENTS usable documents, chosen by a hash of
-    the id; missing labels, empty and very long texts are not used."""
-    rows = docs.filter(usable & F.col(lang_col).isNotNull() & F.octet_length(text_col).between(1, SAMPLE_TEXT_BYTES)).select(
-        F.col(text_col), F.col(lang_col)).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS).collect()
-    return [r[0] for r in rows], [r[1] for r in rows]
+    id and text; missing labels, empty and very long texts are not used.  Rows are counted
+    first, so that tasks send the driver little more than the sample, however many they are."""
+    place = free_name(docs, "place")
+    rows = docs.filter(usable & F.col(lang_col).isNotNull() & F.octet_length(text_col).between(1, SAMPLE_TEXT_BYTES))
+    share = min(1.0, 1.2 * SAMPLE_DOCUMENTS / max(rows.count(), 1))
+    rows = rows.select(text_col, lang_col, F.xxhash64(id_col, text_col).alias(place)).filter(
+        F.col(place) / 2.0**63 <= 2 * share - 1)
+    chosen = rows.orderBy(place).limit(SAMPLE_DOCUMENTS).collect()
+    return [r[0] for r in chosen], [r[1] for r in chosen]
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:

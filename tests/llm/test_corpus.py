@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.functions import lit
 from tokenizers import Tokenizer
 
 import fieldcount.llm.repeated_bytes as repeated_bytes
@@ -250,3 +251,12 @@ def test_language_id(spark, empty):
     assert [r.lang_pred for r in got] == [r[2] for r in rows]
     assert all(0 <= r.score <= 1 for r in got)
     assert language_id.predict_languages(empty, None).count() == 0
+
+
+def test_language_sample_is_bounded_and_takes_all_of_a_small_table(spark, monkeypatch):
+    few = spark.range(40).selectExpr("id doc_id", "concat('text ', id) text", "if(id % 4 = 0, null, 'en') lang")
+    texts, labels = language_id.sample_languages(few, lit(True))
+    assert sorted(texts) == sorted(f"text {i}" for i in range(40) if i % 4) and set(labels) == {"en"}
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 500)
+    many = spark.range(20_000).selectExpr("id doc_id", "concat('text ', id) text", "'en' lang")
+    assert len(language_id.sample_languages(many, lit(True))[0]) == 500
