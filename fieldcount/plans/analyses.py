@@ -4,7 +4,6 @@ trends, rankings, timing, predator effects, outliers and density."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldcount.operators import summaries as S, trends
 from fieldcount.plans.facts import survey_facts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldcount.operators import clean, facts as ops
 from fieldcount.operators.facts import SurveyFacts
-from fieldcount.plans.reference_sql import DECIMAL_RE, MONTH_NAME, key_date, parsed, with_facts
+from fieldcount.plans.reference_sql import MONTH_NAME, key_date, parsed, with_facts
 from fieldcount.sources.readers import load_inputs
 from fieldcount.sources.tables import read_table, source_tag, table_location, write_table
 

@@ -7,7 +7,6 @@ import math
 from bisect import bisect_left, bisect_right
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
