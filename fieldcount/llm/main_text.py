@@ -4,13 +4,18 @@ A page is cut into blocks at its block-level tags.  The first pass judges each b
 its length, its share of stop words and its share of linked text.  Short blocks stay
 undecided; the second pass gives them the label of the nearest decided block, first in
 the same part of the page.
+
+Tags and names mark parts around the article, but layouts also put such marks on elements that
+enclose it.  So a mark counts only on parts that hold neither the article nor most of its prose.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +37,13 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice popup "
                   "promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
                   "subscribe toolbar widget".split())
+# Marks that layouts also give to elements around all of the text.  Others, such as comments, can
+# hold more prose than the article, so its amount says nothing about them.
+LAYOUT = frozenset("form header masthead menu nav navbar navigation share sharing sidebar social toolbar widget".split())
+# Parts with articles of their own, which are not the page's if there is prose elsewhere.
+COMPANIONS = frozenset("aside comment comments promo promotion related replies reply respond sponsored".split())
+# "has-sidebar" and "no-comments" describe a page, not a part of it.
+DESCRIBING = frozenset("has no with without".split())
 # The commonest words of English, French, German and Spanish.
 STOP_WORDS = frozenset("a an and are as at be by for from he in is it of on or that the this to was were will with "
                        "au aux ce dans de des du elle en est et il la le les mais ne pas par pour que qui sur un une "
@@ -46,21 +58,29 @@ _MARK = re.compile(r"[^a-z]+")
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
+class _Part(NamedTuple):
+    """An element that is hidden, marked or an article, with all that belongs to no part inside it."""
+    parent: int
+    tag: str
+    marks: frozenset[str]
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, linked characters, part of the page, kind of part) per block."""
+    """Collects (text, linked characters, part of the page) per block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, str]] = []
-        self.open: list[tuple[str, int, str]] = []
+        self.blocks: list[tuple[str, int, int]] = []
+        self.open: list[tuple[str, int, bool]] = []
         self.text: list[str] = []
-        self.linked = self.in_link = self.parts = 0
-        self.part, self.kind = 0, ""
+        self.linked = self.in_link = self.part = 0
+        self.parts = [_Part(0, "", frozenset())]
+        self.hidden = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, self.part, self.kind))
+            self.blocks.append((text, self.linked, self.part))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -72,21 +92,18 @@ class _Blocks(HTMLParser):
         self.end_block()
         if tag in VOID or tag == "p":
             return
-        self.open.append((tag, self.part, self.kind))
-        if self.kind in ("hidden", "around"):
-            self.kind = "hidden" if tag in HIDDEN else self.kind
+        self.open.append((tag, self.part, self.hidden))
+        self.hidden = self.hidden or tag in HIDDEN
+        if self.hidden:
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _MARK.split(v.lower())}
-        kind = self.kind
-        if tag in HIDDEN:
-            kind = "hidden"
-        elif tag in FURNITURE or tag == "header" and kind != "main" or named & MARKS and tag not in ("html", "body"):
-            kind = "around"
-        elif tag in MAIN:
-            kind = "main"
-        if kind != self.kind:
-            self.parts += 1
-            self.part, self.kind = self.parts, kind
+        marks = {tag} if tag in FURNITURE else set()
+        if tag not in ("html", "body"):
+            for name in {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}:
+                words = _MARK.split(name)
+                marks |= {w for before, w in zip(["", *words], words) if w in MARKS and before not in DESCRIBING}
+        if marks or tag in MAIN or tag == "header":
+            self.parts.append(_Part(self.part, tag, frozenset(marks)))
+            self.part = len(self.parts) - 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -96,30 +113,102 @@ class _Blocks(HTMLParser):
         self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                _, self.part, self.kind = self.open[i]
+                _, self.part, self.hidden = self.open[i]
                 del self.open[i:]
                 self.in_link = 0
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.kind != "hidden":
+        if not self.hidden:
             self.text.append(data)
             if self.in_link:
                 self.linked += len(data)
 
 
-def _first_label(text: str, linked: int, kind: str) -> bool | None:
-    """True for prose, False for other text, None if too little is known."""
-    if kind == "around" or linked > MOST_LINKED * len(text):
-        return False
+def _look(text: str, linked: int) -> str:
+    """What a block looks like, wherever it stands: linked, short, prose or other."""
+    if linked > MOST_LINKED * len(text):
+        return "linked"
     words = text.split()
     if len(words) < LONG_WORDS:
-        return None
+        return "short"
     stops = sum(_EDGES.sub("", w).lower() in STOP_WORDS for w in words)
-    if stops >= LEAST_STOP_WORDS * len(words):
-        return True
+    return "prose" if stops >= LEAST_STOP_WORDS * len(words) else "other"
+
+
+def _enclosing(parts: list[_Part], blocks: list[tuple[str, int, int]], looks: list[str]) -> set[int]:
+    """The parts whose marks do not count, as they hold the article or most of its prose."""
+    marked = [bool(p.marks) or p.tag == "header" for p in parts]
+    if not any(marked):
+        return set()
+    # Outer parts come before inner ones.  ``apart`` counts the marks on and around a part that
+    # layouts do not use.
+    apart = [0] * len(parts)
+    for i, p in enumerate(parts[1:], 1):
+        apart[i] = apart[p.parent] + (p.tag in FURNITURE and p.tag != "form" or not p.marks <= LAYOUT)
+    prose, size = [0] * len(parts), [0] * len(parts)
+    for (text, _, part), look in zip(blocks, looks):
+        size[part] += len(text)
+        prose[part] += len(text) * (look == "prose")
+    for i in range(len(parts) - 1, 0, -1):
+        outer = parts[i].parent
+        if apart[i] == apart[outer]:
+            size[outer] += size[i]
+            prose[outer] += prose[i]
+
+    articles = [i for i, p in enumerate(parts) if p.tag in MAIN and size[i]]
+    article = min(articles, key=lambda i: (apart[i], -prose[i], -size[i]), default=0)
+    found, outer = {article}, article
+    while outer:
+        outer = parts[outer].parent
+        found.add(outer)
+    if prose[0] and parts[article].tag != "main" and any(parts[i].marks & COMPANIONS for i in found):
+        article, found = 0, {0}
+    held = prose if prose[article] else size
+    # The parts in the article, by the next marked part around them.
+    within, around = defaultdict(list), {article: article}
+    for i in range(article + 1, len(parts)):
+        outer = around.get(parts[i].parent)
+        if outer is not None and apart[i] == apart[article]:
+            within[outer].append(i)
+            around[i] = i if marked[i] else outer
+    todo = [article]
+    while todo:
+        outer = todo.pop()
+        inner = within[outer]
+        # What is marked beside an article is not part of it.
+        if any(parts[i].tag in MAIN and not marked[i] and held[i] for i in inner):
+            continue
+        inner = [i for i in inner if marked[i] and held[i]]
+        most = [i for i in inner if 2 * held[i] > held[outer]]
+        # Where several parts share all of the prose, their marks say as little.
+        if not most and sum(held[i] for i in inner) == held[outer]:
+            most = inner
+        found.update(most)
+        todo += most
+    return found
+
+
+def _kinds(parts: list[_Part], enclosing: set[int]) -> list[tuple[int, str]]:
+    """(part, kind) for each part; one without a kind of its own belongs to the part around it."""
+    kinds = [(0, "")]
+    for i, p in enumerate(parts[1:], 1):
+        outer = kind = kinds[p.parent][1]
+        if outer != "around":
+            if i not in enclosing and (p.marks or p.tag == "header" and outer != "main"):
+                kind = "around"
+            elif p.tag in MAIN:
+                kind = "main"
+        kinds.append(kinds[p.parent] if kind == outer else (i, kind))
+    return kinds
+
+
+def _first_label(look: str, kind: str) -> bool | None:
+    """True for prose, False for other text, None if too little is known."""
+    if kind == "around" or look == "linked":
+        return False
     # Lists, code and shouting inside an article are still part of it.
-    return None if kind == "main" else False
+    return {"prose": True, "short": None, "other": None if kind == "main" else False}[look]
 
 
 def extract_main_text(html: str | None) -> str:
@@ -128,15 +217,17 @@ def extract_main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
-    labels = [_first_label(text, linked, kind) for text, linked, _, kind in blocks]
+    looks = [_look(text, linked) for text, linked, _ in parser.blocks]
+    kinds = _kinds(parser.parts, _enclosing(parser.parts, parser.blocks, looks))
+    blocks = [(text, *kinds[part]) for text, _, part in parser.blocks]
+    labels = [_first_label(look, kind) for look, (_, _, kind) in zip(looks, blocks)]
     decided = {}
     for i, label in enumerate(labels):
         if label is not None:
-            decided.setdefault(blocks[i][2], []).append(i)
+            decided.setdefault(blocks[i][1], []).append(i)
     everywhere = [i for i, label in enumerate(labels) if label is not None]
     kept = []
-    for i, (text, _, part, kind) in enumerate(blocks):
+    for i, (text, part, kind) in enumerate(blocks):
         label = labels[i]
         if label is None:
             near = decided.get(part, [] if kind == "main" else everywhere)

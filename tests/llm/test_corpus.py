@@ -241,6 +241,27 @@ def test_main_text(spark):
     assert texts[1] == texts[2] == "" and texts[3].startswith("Cats & dogs")
 
 
+@pytest.mark.parametrize("page", [
+    "<form id=page><nav>{other}</nav><div>{article}</div>{comments}</form><footer>{other}</footer>",
+    "<form><article>{article}{comments}</article><aside>{other}</aside></form>",
+    "<div class='content-sidebar-wrap'><main>{article}</main><div class=sidebar>{other}</div></div>",
+    "<main><div class='content-sidebar-wrap'><article>{article}</article><div class=sidebar>{other}</div></div></main>",
+    "<div class='has-sidebar'>{article}</div>{comments}",
+    "<div class='cookie-bar-shown'><article>{article}</article></div>{comments}",
+    "<main class='with-sidebar'>{article}{comments}</main>",
+    "<main class='sidebar-right'>{article}{comments}</main>",
+    "<main><div class=widget>{article}</div></main><div class=widget>{other}</div>",
+    "<article>{article}</article><form>{other}</form><div class=sidebar>{other}</div>{comments}",
+])
+def test_marks_around_the_whole_article_do_not_count(page):
+    prose = "The cat sat on the mat and it was happy with all of the food in the house."
+    # Invented reader comments, longer than the article.
+    other = "<p>" + "I was there and it is not as the author has said in the text. " * 9 + "</p>"
+    comments = f"<section class=comments><article class=comment>{other}</article></section>"
+    html = page.format(article=f"<h1>Cats</h1><p>{prose}</p><p>Short end.</p>", other=other, comments=comments)
+    assert main_text.extract_main_text(html) == f"Cats {prose} Short end."
+
+
 def test_language_id(spark, empty):
     samples = {"x": "the quick thing with that ", "y": "der schnelle und nicht das ", "z": "él niño que señor más "}
     texts = [(" ".join(_random.choices(s.split(), k=30)), lang) for lang, s in samples.items() for _ in range(60)]
