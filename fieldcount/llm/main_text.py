@@ -1,7 +1,8 @@
 """The main text of web pages, by rules over blocks.
 
 A page is cut into blocks at its block-level tags.  The first pass judges each block by
-its length, its share of stop words and its share of linked text.  Short blocks stay
+its length, its share of linked text and, in languages whose stop words are known, its
+share of these.  Short blocks stay
 undecided; the second pass gives them the label of the nearest decided block, first in
 the same part of the page.
 
@@ -56,6 +57,8 @@ MOST_LINKED = 0.4
 
 _MARK = re.compile(r"[^a-z]+")
 _EDGES = re.compile(r"^\W+|\W+$")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words, which have about two letters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 
 
 class _Part(NamedTuple):
@@ -125,15 +128,27 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _look(text: str, linked: int) -> str:
-    """What a block looks like, wherever it stands: linked, short, prose or other."""
+def _look(text: str, linked: int) -> tuple[str, int, int]:
+    """What a block looks like, wherever it stands: linked, short, prose or other.  For the last
+    two also the numbers of words and of stop words."""
     if linked > MOST_LINKED * len(text):
-        return "linked"
+        return "linked", 0, 0
     words = text.split()
-    if len(words) < LONG_WORDS:
-        return "short"
+    n = len(words) if text.isascii() else len(words) + len(_UNSPACED.findall(text)) // 2
+    if n < LONG_WORDS:
+        return "short", 0, 0
     stops = sum(_EDGES.sub("", w).lower() in STOP_WORDS for w in words)
-    return "prose" if stops >= LEAST_STOP_WORDS * len(words) else "other"
+    return "prose" if stops >= LEAST_STOP_WORDS * n else "other", n, stops
+
+
+def _by_language(looks: list[tuple[str, int, int]], counted: list[bool]) -> list[str]:
+    """The looks of all blocks, where any long block is prose if the counted ones have too few
+    stop words as a whole: their language is not among those of STOP_WORDS then.  Single blocks
+    can reach the share by chance or with a quotation."""
+    words = sum(n for (_, n, _), c in zip(looks, counted) if c)
+    stops = sum(n for (_, _, n), c in zip(looks, counted) if c)
+    known = stops >= LEAST_STOP_WORDS * words
+    return ["prose" if look == "other" and not known else look for look, _, _ in looks]
 
 
 def _enclosing(parts: list[_Part], blocks: list[tuple[str, int, int]], looks: list[str]) -> set[int]:
@@ -218,8 +233,10 @@ def extract_main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     looks = [_look(text, linked) for text, linked, _ in parser.blocks]
-    kinds = _kinds(parser.parts, _enclosing(parser.parts, parser.blocks, looks))
+    enclosing = _enclosing(parser.parts, parser.blocks, _by_language(looks, [True] * len(looks)))
+    kinds = _kinds(parser.parts, enclosing)
     blocks = [(text, *kinds[part]) for text, _, part in parser.blocks]
+    looks = _by_language(looks, [kind != "around" for _, _, kind in blocks])
     labels = [_first_label(look, kind) for look, (_, _, kind) in zip(looks, blocks)]
     decided = {}
     for i, label in enumerate(labels):

@@ -262,6 +262,28 @@ def test_marks_around_the_whole_article_do_not_count(page):
     assert main_text.extract_main_text(html) == f"Cats {prose} Short end."
 
 
+@pytest.mark.parametrize("prose", [
+    "Вчера вечером жители города собрались на площади, чтобы обсудить новый план строительства моста через реку.",
+    "Wczoraj wieczorem mieszkańcy miasta zebrali się na rynku, aby omówić nowy plan budowy mostu przez rzekę.",
+    "Dün akşam şehir sakinleri nehrin üzerine yapılacak yeni köprünün planını görüşmek için meydanda bir araya geldi.",
+    "昨天晚上，城里的居民聚集在广场上，讨论在河上修建新桥的计划，市长回答了大家提出的许多问题。",
+])
+def test_main_text_in_languages_without_known_stop_words(prose):
+    english = "We use cookies on this site and it is up to you to say which of them are to be set."
+    links = "<div><a href=/>" + prose + "</a></div>"
+    # Its stop words reach the share by chance.
+    chance = "To jest most, a to jest rzeka, to wszystko widać z okna na rynku miasta."
+    page = f"{links}<div><p>{prose}</p><p>{chance}</p><p>{prose}</p><p>{prose}</p><p>{prose}</p></div>{links}"
+    page += f"<div class=cookie>{english * 9}</div>"
+    assert main_text.extract_main_text(page) == " ".join([prose, chance, prose, prose, prose])
+
+
+def test_lists_beside_english_prose_are_no_main_text():
+    prose = "The cat sat on the mat and it was happy with all of the food in the house."
+    keywords = "cats dogs birds fish horses mice snakes frogs lizards rabbits hamsters turtles parrots ferrets"
+    assert main_text.extract_main_text(f"<div>{prose}</div><div>{keywords}</div>") == prose
+
+
 def test_language_id(spark, empty):
     samples = {"x": "the quick thing with that ", "y": "der schnelle und nicht das ", "z": "él niño que señor más "}
     texts = [(" ".join(_random.choices(s.split(), k=30)), lang) for lang, s in samples.items() for _ in range(60)]
