@@ -181,14 +181,8 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
     return others.groupBy("cluster", "i", "j").cogroup(every.groupBy("all_cluster", "i", "j")).applyInArrow(compare, "src long, dst long")
 
 
-def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_shingles``, ``component_id`` (the smallest id that
-    links lead to, its own included) and ``kept`` (whether that is its own).
-
-    A-Z count as lower case.  A text that is missing or has no words has no shingles, no
-    links and is kept.  Rows that share an id belong to one group only if their texts are
-    linked, and a missing id never names a group that has another.
-    """
+def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_key, n_shingles, group) of each document; ``group`` is NULL for a text without words."""
     described = written(_describe(docs, id_col, text_col))
     sets = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"))
     source = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
@@ -227,7 +221,18 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         links = links.unionByName(_links(pairs, _texts(_nodes(pairs), firsts, docs, id_col, text_col)))
     groups = _grouped(links)
 
-    named = described.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    return described.join(groups, "node", "left").select("id", "text_key", "n_shingles", F.coalesce("group", "node").alias("group"))
+
+
+def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``n_shingles``, ``component_id`` (the smallest id that
+    links lead to, its own included) and ``kept`` (whether that is its own).
+
+    A-Z count as lower case.  A text that is missing or has no words has no shingles, no
+    links and is kept.  Rows that share an id belong to one group only if their texts are
+    linked, and a missing id never names a group that has another.
+    """
+    named = _members(docs, id_col, text_col)
     smallest = named.filter("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"))
     component = F.coalesce(F.col("smallest"), F.col("id"))
     return named.join(smallest, "group", "left").select(
@@ -247,11 +252,19 @@ def _grouped(links: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.  Of rows that
-    share this id, all stay."""
-    kept = free_name(docs, "kept")
-    gone = near_duplicate_groups(docs, id_col=id_col, text_col=text_col).filter("NOT kept").select(
-        F.col(id_col).alias(kept)).distinct()
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col(kept), "left_anti")
+    share this id, all stay.  If all ids of a group are missing, one of its rows stays."""
+    rows = _members(docs, id_col, text_col).filter("group IS NOT NULL").groupBy("group", "id", "text_key").count()
+    firsts = rows.groupBy("group").agg(F.min("id").alias("smallest"), F.min("text_key").alias("first_key"),
+                                       F.sum("count").alias("rows")).filter("rows > 1")
+    stays = F.coalesce(F.col("id") == F.col("smallest"), F.col("smallest").isNull() & (F.col("text_key") == F.col("first_key")))
+    id_name, key_name = free_name(docs, "kept_id"), free_name(docs, "kept_key")
+    # What goes, and what stays once only, as nothing tells its rows apart.
+    named = written(rows.join(firsts, "group").filter(~stays | F.col("smallest").isNull()).select(
+        F.col("id").alias(id_name), F.col("text_key").alias(key_name), stays.alias("once")))
+    once = named.filter("once").drop("once")
+    same = F.col(f"`{id_col}`").cast("long").eqNullSafe(F.col(id_name)) & (F.xxhash64(F.col(f"`{text_col}`")) == F.col(key_name))
+    kept = docs.join(named.drop("once"), same, "left_anti")
+    return kept if once.isEmpty() else kept.union(docs.join(once, same, "left_semi").dropDuplicates([text_col]))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,6 +129,15 @@ def test_near_duplicates(spark, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two, three, four = [_prose(60) for _ in range(4)]
+    rows = [(1, one), (2, one + " more"), (2, two), (None, one), (None, three), (None, three), (None, three + " more"),
+            (None, four), (None, None), (None, None), (3, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in kept)
+    assert got == Counter([(1, one), (2, two), (None, three), (None, four), (None, None), (None, None), (3, "")])
+
+
 def test_decontamination(spark, docs, empty, monkeypatch):
     items = [(1, PASSAGE[:200]), (2, "Word!"), (3, None), (4, "..."), (4, PASSAGE[:200])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
