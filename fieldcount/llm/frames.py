@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,15 +42,35 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _id_ranges(docs: DataFrame, id_col: str, text_col: str, most_bytes: int) -> DataFrame:
+    """(first, bytes): ranges of ids with about ``most_bytes`` of text at most, or one document."""
+    sizes = docs.select(F.coalesce(F.col(id_col).cast("double"), F.lit(float("inf"))).alias("id"),
+                        F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("bytes"))
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                size = batch["bytes"].to_numpy()
+                _, starts = np.unique((np.cumsum(size) - size) // most_bytes, return_index=True)
+                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(starts)), pa.array(np.add.reduceat(size, starts))],
+                                                 names=["first", "bytes"])
+
+    return sizes.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(ranges, "first double, bytes long")
+
+
 def with_chunks(docs: DataFrame, name: str, id_col: str, text_col: str, chunk_bytes: int) -> tuple[DataFrame, int]:
     """Add column ``name``: the number of the document's range of ids.  Ranges follow
-    id order and hold about ``chunk_bytes`` of text each.  The driver keeps one border
-    per range, no matter how many documents there are.  A missing id counts as the
-    largest.  Also returns the total size of the texts in bytes."""
-    total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
+    id order and hold about ``chunk_bytes`` of text each, or one longer document; documents
+    that share an id stay together.  The driver adds up the sizes of finer ranges, a few for
+    each chunk and one for each batch of rows.  A missing id counts as the largest.  Also
+    returns the total size of the texts in bytes."""
+    ranges = _id_ranges(docs, id_col, text_col, max(chunk_bytes // 8, 1)).toArrow().sort_by("first")
+    first, size = ranges["first"].to_numpy(), ranges["bytes"].to_numpy()
+    total = int(size.sum())
     n = total // chunk_bytes + 1
-    borders = docs.approxQuantile(id_col, [i / n for i in range(1, n)], 0.1 / n) if n > 1 else []
-    borders = np.array(borders)
+    # A range goes to the chunk in whose equal part of all bytes it begins.
+    chunk = (np.cumsum(size) - size) // (total / n) if total else np.zeros(len(size))
+    borders = np.unique(first[1:][np.diff(chunk) > 0])
 
     @F.pandas_udf("int")
     def chunk_of(ids: pd.Series) -> pd.Series:

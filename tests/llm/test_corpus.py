@@ -20,7 +20,7 @@ import fieldcount.llm.repeated_bytes as repeated_bytes
 import fieldcount.llm.repeated_windows as repeated_windows
 from fieldcount.llm import decontamination, language_id, main_text, near_duplicates, packing, quality_rules, sharding
 from fieldcount.llm import web_archive
-from fieldcount.llm.frames import shared_folder
+from fieldcount.llm.frames import shared_folder, with_chunks
 from fieldcount.llm.hash_exchange import pack, unpack
 from fieldcount.llm.text_arrays import Texts
 
@@ -62,6 +62,16 @@ def test_packed_hashes_round_trip():
     assert (unpack(pack(hashes, 0), 0) == hashes).all()
 
 
+def test_chunks_hold_equal_bytes_where_long_documents_are_neighbours(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('x', if(id between 1000 and 1099, 10000, 10)) text")
+    chunked, total = with_chunks(docs, "chunk", "doc_id", "text", 100_000)
+    sized = chunked.selectExpr("chunk", "doc_id", "length(text) n").groupBy("chunk").agg({"n": "sum", "doc_id": "min"})
+    chunks = sized.select("chunk", "sum(n)", "min(doc_id)").orderBy("chunk").collect()
+    assert total == sum(r[1] for r in chunks) == 1_029_000
+    assert len(chunks) >= 9 and max(r[1] for r in chunks) <= 125_000
+    assert [r[2] for r in chunks] == sorted(r[2] for r in chunks)
+
+
 def test_repeated_windows(docs, empty, monkeypatch):
     monkeypatch.setattr(repeated_windows, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(repeated_windows, "BUCKET_BYTES", 9000)
