@@ -62,6 +62,19 @@ def survey_date(
     return F.try_to_date(F.concat_ws("-", _col(year), _col(month), _col(day)), "yyyy-M-d")
 
 
+# A key with a month of one or two digits: four characters of site code, then digits only.
+FULL_KEY_PATTERN = r"(?s)\A.{4}[0-9]{7,8}\z"
+
+
+def true_survey_date(record_id: Column | str = "record_id") -> Column:
+    """The date of a key whose month has one or two digits, so ``20151004`` is 4 October 2015.
+    NULL if the key has another form or names no real day."""
+    key = _col(record_id)
+    month = F.substr(key, F.lit(9), F.char_length(key) - 10)
+    date = F.try_to_date(F.concat_ws("-", key_year(key), month, F.right(key, F.lit(2))), "yyyy-M-d")
+    return F.when(key.rlike(FULL_KEY_PATTERN) & (key_year(key) != "0000"), date)
+
+
 def is_decimal_text(text: Column | str) -> Column:
     """True when the text, blanks trimmed, is a plain decimal number (exponent
     allowed); false for words, 'NA', empty text; NULL for NULL."""

@@ -23,8 +23,9 @@ def survey_facts(spark: SparkSession, data_dir: str, **options) -> SurveyFacts:
     return SurveyFacts(load_inputs(spark, data_dir), **options)
 
 
-def _persist(spark: SparkSession, data_dir: str, df: DataFrame, name: str,
-             partition_by: list[str] | None = None) -> DataFrame:
+def persist(spark: SparkSession, data_dir: str, df: DataFrame, name: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written as the table ``name`` of these exports, and read back."""
     path = table_location(spark, name, source_tag(data_dir))
     write_table(df, path, partition_by)
     return read_table(spark, path, df.schema).select(*df.columns)
@@ -41,7 +42,7 @@ WHERE site_id IS NOT NULL AND site_id <> ''
 def clean_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site listings that carry a code, written as the cleaned sites table."""
     sites = load_inputs(spark, data_dir).sites
-    return _persist(spark, data_dir, clean.clean_sites(sites), "clean/sites")
+    return persist(spark, data_dir, clean.clean_sites(sites), "clean/sites")
 
 
 CLEAN_COUNTS_SQL = """
@@ -53,7 +54,7 @@ WHERE record_id IS NOT NULL AND record_id <> 'RecordID' AND count IS NOT NULL
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings without header lines or NULL counts, written as a table."""
     counts = load_inputs(spark, data_dir).counts
-    return _persist(spark, data_dir, clean.clean_counts(counts), "clean/counts")
+    return persist(spark, data_dir, clean.clean_counts(counts), "clean/counts")
 
 
 CLEAN_SIGHTINGS_SQL = f"""
@@ -68,7 +69,7 @@ FROM sightings
 def clean_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings with parsed counts and decoded keys, written as a table."""
     sightings = load_inputs(spark, data_dir).sightings
-    return _persist(spark, data_dir, clean.clean_sightings(sightings), "clean/sightings")
+    return persist(spark, data_dir, clean.clean_sightings(sightings), "clean/sightings")
 
 
 SURVEY_LOG_DECODED_SQL = f"""
@@ -139,7 +140,7 @@ ABUNDANCE_FACT_SQL = with_facts("SELECT * FROM abundance_fact")
 
 def abundance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-survey abundance table (counted and zero surveys), written as a table."""
-    return _persist(spark, data_dir, survey_facts(spark, data_dir).abundance, "facts/abundance")
+    return persist(spark, data_dir, survey_facts(spark, data_dir).abundance, "facts/abundance")
 
 
 ABUNDANCE_FACT_WITHOUT_LOG_SQL = with_facts(
@@ -149,7 +150,7 @@ ABUNDANCE_FACT_WITHOUT_LOG_SQL = with_facts(
 def abundance_fact_without_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abundance table from readings and sites alone (no zero rows), written."""
     built = survey_facts(spark, data_dir, zero_fill=False).abundance
-    return _persist(spark, data_dir, built, "facts/abundance_without_log")
+    return persist(spark, data_dir, built, "facts/abundance_without_log")
 
 
 PRESENCE_FACT_SQL = with_facts("SELECT * FROM presence_fact")
@@ -157,7 +158,7 @@ PRESENCE_FACT_SQL = with_facts("SELECT * FROM presence_fact")
 
 def presence_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-survey falcon presence table, written as a table."""
-    return _persist(spark, data_dir, survey_facts(spark, data_dir).presence, "facts/presence")
+    return persist(spark, data_dir, survey_facts(spark, data_dir).presence, "facts/presence")
 
 
 SURVEY_FACTS_BUILD_SQL = with_facts("""

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import pytest
 
-from fieldcount.plans import analyses, facts, geography, models, quality, selections
+from fieldcount.plans import analyses, curation, facts, geography, models, quality, selections
 from tests.conftest import assert_same_rows, data_dir, duck
 
-MODULES = (facts, selections, geography, quality, analyses, models)
+MODULES = (curation, facts, selections, geography, quality, analyses, models)
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
