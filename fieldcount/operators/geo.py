@@ -93,6 +93,35 @@ def nearby_pairs(locations: DataFrame, max_km: float = 2.0,
             .groupBy("site_a", "site_b").agg(F.min("distance_km").alias("distance_km")))
 
 
+def hotspots(points: DataFrame, value: str, max_km: float = 20.0, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Add ``n_neighbours``, the points within ``max_km`` (each counts itself), and ``z_score``,
+    the Getis-Ord Gi* statistic: by how many standard deviations the sum of ``value`` over the
+    neighbours exceeds what so many points would have by chance.
+
+    Points of one place are added up first; then places meet those in the grid cells around
+    them, as in ``nearby_pairs``.  Points without valid coordinates are left out."""
+    points = points.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).checkpoint()
+    total = points.agg(F.count(value).alias("n"), F.avg(value).alias("avg"), F.stddev_pop(value).alias("sd"),
+                       (F.min(value) < F.max(value)).alias("differ"))
+    cell = max_km / radius_km
+    x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
+    places = points.groupBy("latitude", "longitude").agg(F.count(value).alias("m"), F.sum(value).alias("t")).select(
+        "*", *[F.floor(c / cell).alias(name) for c, name in ((x, "gx"), (y, "gy"), (z, "gz"))])
+    near = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    around = places.drop("m", "t")
+    for c in ("gx", "gy", "gz"):
+        around = around.withColumn("step", F.explode(near)).withColumn(c, F.col(c) + F.col("step")).drop("step")
+    others = places.select("gx", "gy", "gz", "m", "t", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    sums = around.join(others, ["gx", "gy", "gz"]).filter(
+        haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"), radius_km) <= max_km).groupBy(
+        "latitude", "longitude").agg(F.sum("m").alias("n_neighbours"), F.sum("t").alias("t"))
+    m, n = F.col("n_neighbours"), F.col("n")
+    spread = F.col("sd") * F.sqrt(m * (n - m) / (n - 1))
+    score = F.when(F.col("differ") & (m < n), (F.col("t") - m * F.col("avg")) / spread)
+    return points.join(sums, ["latitude", "longitude"]).join(F.broadcast(total)).select(
+        *points.columns, "n_neighbours", score.alias("z_score"))
+
+
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by minimum-label propagation with pointer jumping.
 

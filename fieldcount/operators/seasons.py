@@ -1,14 +1,19 @@
-"""Seasons at a site: passage timing, use in bird-days, and time since the last falcon.
+"""Surveys in time: passage timing, use of a site in bird-days, the last falcon, past peaks and
+how sure a site's mean is.
 
-All take curated surveys.  They first reduce a site to one row per date.  The calendar
-bounds how many there can be, so even the busiest site fits into one window.
+Most take curated surveys and first reduce a site to one row per date.  The calendar bounds
+how many there can be, so even the busiest site fits into one window.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldcount.operators.clean import usable_readings
+
 #: Sums of shares may differ by this much, relatively, and still count as equal.
 ROUNDING = 1e-9
 
@@ -63,3 +68,40 @@ def days_since_falcon(surveys: DataFrame) -> DataFrame:
     return surveys.join(last, ["site_id", "survey_date"]).select(
         "record_id", "site_id", "survey_date", "peak_count", "last_falcon_date",
         F.datediff("survey_date", "last_falcon_date").alias("days_since"))
+
+
+def abundance_history(counts: DataFrame, survey_log: DataFrame) -> DataFrame:
+    """Every peak count that a survey ever had, with the period in which it was the current one.
+
+    A logged survey starts with a peak of 0; readings raise it as they are entered.  A period
+    without a known beginning or end has NULL there."""
+    logged = survey_log.filter(F.col("record_id").isNotNull()).select(
+        "record_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("double").alias("count"))
+    entered = usable_readings(counts).select("record_id", F.col("loaded_at").alias("valid_from"), "count").unionByName(logged)
+    survey = Window.partitionBy("record_id").orderBy(F.asc_nulls_first("valid_from"))
+    peaks = entered.groupBy("record_id", "valid_from").agg(F.max("count").alias("count")).select(
+        "record_id", "valid_from", F.coalesce(F.max("count").over(survey), F.lit(0.0)).alias("peak_count"))
+    changes = peaks.withColumn("before", F.lag("peak_count").over(survey)).filter("before IS NULL OR before <> peak_count")
+    return changes.select("record_id", "peak_count", "valid_from", F.lead("valid_from").over(survey).alias("valid_to"))
+
+
+def site_mean_intervals(surveys: DataFrame, draws: int = 4000) -> DataFrame:
+    """Per site, the mean peak count with the bounds of its 95 % interval over resampled surveys.
+
+    A resample only depends on how often each peak count occurs, so a site is reduced to its
+    different counts first, and how many surveys it has does not matter."""
+    peaks = surveys.groupBy("site_id", "peak_count").agg(F.count("*").alias("n"))
+
+    def interval(table: pa.Table) -> pa.Table:
+        values, n = table["peak_count"].to_numpy(), table["n"].to_numpy()
+        total = int(n.sum())
+        random = np.random.default_rng(total)
+        at_once = max(1, 1_000_000 // len(n))
+        means = np.concatenate([random.multinomial(total, n / total, size=min(at_once, draws - first)) @ values / total
+                                for first in range(0, draws, at_once)])
+        mean = float(values @ n) / total
+        lower, upper = (mean, mean) if len(n) == 1 else np.quantile(means, [0.025, 0.975], method="inverted_cdf")
+        return pa.table({"site_id": table["site_id"][:1], "n_surveys": [total], "mean_peak": [mean],
+                         "lower": [float(lower)], "upper": [float(upper)]})
+
+    return peaks.groupBy("site_id").applyInArrow(interval, "site_id string, n_surveys long, mean_peak double, lower double, upper double")

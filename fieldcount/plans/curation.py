@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcount.operators import curation, seasons
+from fieldcount.operators import curation, population, seasons
 from fieldcount.plans.facts import persist
 from fieldcount.sources.readers import load_inputs
 
@@ -122,3 +122,41 @@ GROUP BY s.record_id""")
 def days_since_falcon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per survey, when a falcon was last seen at the site before it."""
     return seasons.days_since_falcon(surveys_of(spark, data_dir).checkpoint())
+
+
+def population_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly population index over all sites, corrected for which were surveyed."""
+    return population.population_index(surveys_of(spark, data_dir).checkpoint())
+
+
+def population_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the population rises or falls: its yearly factor with a 95 % interval."""
+    return population.population_trend(surveys_of(spark, data_dir).checkpoint())
+
+
+ABUNDANCE_HISTORY_SQL = """
+WITH entered AS (
+  SELECT record_id, loaded_at, count FROM counts WHERE count IS NOT NULL AND record_id <> 'RecordID'),
+moments AS (
+  SELECT DISTINCT record_id, loaded_at AS t FROM entered UNION SELECT record_id, NULL FROM survey_log),
+peaks AS (
+  SELECT m.record_id, m.t, coalesce(max(e.count), 0.0) AS peak
+  FROM moments m LEFT JOIN entered e ON e.record_id = m.record_id AND (e.loaded_at IS NULL OR e.loaded_at <= m.t)
+  GROUP BY m.record_id, m.t),
+changes AS (
+  SELECT record_id, t, peak FROM (
+    SELECT *, lag(peak) OVER (PARTITION BY record_id ORDER BY t NULLS FIRST) AS before FROM peaks)
+  WHERE before IS DISTINCT FROM peak)
+SELECT record_id, peak AS peak_count, t AS valid_from, lead(t) OVER (PARTITION BY record_id ORDER BY t NULLS FIRST) AS valid_to
+FROM changes"""
+
+
+def abundance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey's past peak counts with the time each was valid, written as a table."""
+    inputs = load_inputs(spark, data_dir)
+    return persist(spark, data_dir, seasons.abundance_history(inputs.counts, inputs.survey_log), "curated/history")
+
+
+def site_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the mean peak count with a 95 % interval."""
+    return seasons.site_mean_intervals(surveys_of(spark, data_dir))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcount.operators import geo
+from fieldcount.plans.selections import SITE_ABUNDANCE_UNROUNDED_SQL, site_abundance_unrounded
 from fieldcount.sources.readers import read_sites, table_path
 
 SITE_EXTENT_SQL = """
@@ -103,3 +104,27 @@ def site_proximity_groups(spark: SparkSession, data_dir: str, max_km: float = 2.
 def site_kmeans_regions(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Site locations partitioned into k compact regions by k-means."""
     return geo.kmeans_regions(geo.site_locations(_sites(spark, data_dir)), k)
+
+
+ABUNDANCE_HOTSPOTS_SQL = f"""
+WITH points AS (
+  SELECT site_id, latitude, longitude, mean_count FROM ({SITE_ABUNDANCE_UNROUNDED_SQL})
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+whole AS (SELECT count(*) AS n, avg(mean_count) AS avg, stddev_pop(mean_count) AS sd,
+                 min(mean_count) < max(mean_count) AS differ FROM points),
+near AS (
+  SELECT a.site_id, a.latitude, a.longitude, a.mean_count, count(*) AS m, sum(b.mean_count) AS t
+  FROM points a JOIN points b ON 2 * 6371.0088 * asin(least(1.0, sqrt(
+    pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude))
+      * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) <= 20
+  GROUP BY ALL)
+SELECT site_id, latitude, longitude, mean_count, CAST(m AS BIGINT) AS n_neighbours,
+       CASE WHEN differ AND m < n THEN (t - m * avg) / (sd * sqrt(m * (n - m) / (n - 1))) END AS z_score
+FROM near, whole"""
+
+
+def abundance_hotspots(spark: SparkSession, data_dir: str, max_km: float = 20.0) -> DataFrame:
+    """Where sites with high mean counts cluster more than chance would explain."""
+    points = site_abundance_unrounded(spark, data_dir).select("site_id", "latitude", "longitude", "mean_count")
+    return geo.hotspots(points, "mean_count", max_km)

@@ -155,11 +155,20 @@ class SurveyInputs:
     sightings: DataFrame
 
 
+def _exists(path: str) -> bool:
+    """Whether a file or folder exists, on the local disk or on storage that Spark reaches."""
+    if "://" not in path:
+        return os.path.exists(path)
+    context = SparkSession.active().sparkContext
+    remote = context._jvm.org.apache.hadoop.fs.Path(path)
+    return remote.getFileSystem(context._jsc.hadoopConfiguration()).exists(remote)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of exports (Parquet preferred)."""
     parquet = os.path.join(data_dir, f"{name}.parquet")
     csv = os.path.join(data_dir, f"{name}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
+    if not _exists(parquet) and _exists(csv):
         return csv
     return parquet
 

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fieldcount.streaming import jobs
+from fieldcount.streaming import jobs, sessions
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
@@ -53,6 +53,11 @@ def test_survey_stats_resume(spark, deliveries):
     assert_same_rows(table.current(), duck(folder), jobs.SURVEY_STATS_STREAM_SQL)
 
 
+def test_entry_sessions_joined_by_late_rows(spark, deliveries):
+    table, folder = run_twice(spark, deliveries, "counts", sessions.maintain_entry_days)
+    assert_same_rows(sessions.entry_sessions(table.current()), duck(folder), sessions.ENTRY_SESSIONS_STREAM_SQL)
+
+
 def test_site_year_totals_revised_by_late_readings(spark, deliveries):
     (_, totals), folder = run_twice(spark, deliveries, "counts", jobs.maintain_site_year_totals)
     assert_same_rows(totals.current(), duck(folder), jobs.SITE_YEAR_TOTALS_STREAM_SQL)
