@@ -31,6 +31,8 @@ COMMON_WORDS = (
     "al como con del el las lo los más no por se su y").split()
 CHAIN = 2
 SIMILARITY = 0.8
+#: Text handled at once, in bytes.
+SLICE_BYTES = 1 << 20
 
 _SEPARATORS = separator_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _TURNS = np.random.default_rng(12).integers(1, 1 << 63, CHAIN + 1, dtype=np.uint64) | np.uint64(1)
@@ -75,7 +77,7 @@ def signature_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _fingerprints(column: pa.Array) -> pa.Array:
     parts = []
-    for _, _, part in Texts.from_arrow(pc.utf8_lower(column)).slices():
+    for _, _, part in Texts.from_arrow(pc.utf8_lower(column)).slices(SLICE_BYTES):
         signatures, offsets = signature_sets(part)
         digits = signatures.astype(">u4").tobytes().hex().encode()
         parts.append(pa.Array.from_buffers(pa.large_string(), len(part), [
