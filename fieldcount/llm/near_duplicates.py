@@ -10,9 +10,10 @@ from then on.  Each distinct set gets a MinHash signature, and is posted under i
 * of the others, the rarest values come first, and a prefix of them is enough: two sets
   with enough equal values must share one of it.
 
-Pairs that meet in a posting are kept if enough of all their values agree, then compared
-on their full sets.  Only connections matter, so the sets of a posting are first
-compared with a single one of them; pairs of sets that are connected by then are never formed.
+Only connections matter, so the sets of a posting are first compared with a single one of
+them, its hub.  A set counts how often it collides with each hub and tries the one it meets
+most; if they are not linked, it tries another in the next turn.  What is still apart then is
+compared in full, if enough of all values agree.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,12 @@ SIMILARITY_PERCENT = 80
 COORDINATES = 32
 #: Sets with a similarity of 0.8 agree in fewer values with a probability of 1e-6.
 LEAST_MATCHES = 14
-HUBS = 4
+#: Hubs that a set tries in turn.
+HUBS = 3
 #: Most sets on each side of a full comparison, about.
 BLOCK = 1000
+#: Text compared at once, in bytes; a longer text is compared alone.
+SLICE_BYTES = 1 << 20
 
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,36 +74,40 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, part in Texts.from_arrow(batch["text"]).slices():
+            for first, end, part in Texts.from_arrow(batch["text"]).slices(SLICE_BYTES):
                 hashes, counts = shingle_sets(part)
                 some = np.flatnonzero(counts)
                 node = np.zeros(len(part), np.uint64)
-                signature = np.zeros((len(part), COORDINATES), np.uint32)
+                signature = np.zeros((len(part), COORDINATES), np.uint64)
                 if len(some):
                     starts = (np.cumsum(counts) - counts)[some]
                     node[some] = np.add.reduceat(mix(hashes), starts)
                     for i, seed in enumerate(_SEEDS):
-                        values = ((hashes ^ (hashes >> np.uint64(29))) * seed) >> np.uint64(32)
+                        values = mix(hashes * seed)
                         signature[some, i] = np.minimum.reduceat(values, starts)
                 yield pa.RecordBatch.from_arrays([
                     *[batch[c].slice(first, end - first) for c in ("id", "text_key")], pa.array(counts, pa.int64()),
                     pa.array(node.view(np.int64), mask=counts == 0),
-                    pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int32).ravel()), COORDINATES).cast(
-                        pa.list_(pa.int32()))], names=["id", "text_key", "n_shingles", "node", "signature"])
+                    pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int64).ravel()), COORDINATES).cast(
+                        pa.list_(pa.int64()))], names=["id", "text_key", "n_shingles", "node", "signature"])
 
-    return rows.mapInArrow(describe, "id long, text_key long, n_shingles long, node long, signature array<int>")
+    return rows.mapInArrow(describe, "id long, text_key long, n_shingles long, node long, signature array<long>")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(at, value, node, signature): each set under a prefix of its rarest shared values."""
-    values = sets.select("node", F.posexplode("signature").alias("at", "value"))
-    shared = values.groupBy("at", "value").count().filter("count > 1")
-    prefix = F.sort_array(F.collect_list(F.struct("count", "at", "value")))
+    """(value, node, sketch): each set under a prefix of its rarest shared values.  The values of
+    different coordinates do not meet, as they have 64 bits.
+
+    The sketch has a byte of each value.  It is enough to count how many agree: equal values
+    always do, and others rarely."""
+    values = sets.select("node", F.explode("signature").alias("value"))
+    shared = values.groupBy("value").count().filter("count > 1")
+    prefix = F.sort_array(F.collect_list(F.struct("count", "value")))
     # Unshared values are the rarest, so they use up the prefix first.
     length = F.size("shared") - LEAST_MATCHES + 1
-    chosen = values.join(shared, ["at", "value"]).groupBy("node").agg(prefix.alias("shared")).filter(length > 0).select(
-        "node", F.explode(F.slice("shared", 1, length)).alias("v"))
-    return chosen.select("node", "v.at", "v.value").join(sets.select("node", "signature"), "node")
+    chosen = values.join(shared, "value").groupBy("node").agg(prefix.alias("shared")).filter(length > 0).select(
+        F.explode(F.slice("shared.value", 1, length)).alias("value"), "node")
+    return chosen.join(sets.select("node", F.transform("signature", lambda v: (v % 128).cast("byte")).alias("sketch")), "node")
 
 
 def _matches(a: str, b: str) -> F.Column:
@@ -106,11 +115,27 @@ def _matches(a: str, b: str) -> F.Column:
     return F.aggregate(equal, F.lit(0), lambda n, x: n + x) >= LEAST_MATCHES
 
 
-def _texts(nodes: DataFrame, firsts: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _hub_pairs(trying: DataFrame, postings: DataFrame, turn: int) -> DataFrame:
+    """(src, dst): each set of the postings ``trying`` with the hub that it meets most, of those
+    that agree with it in enough values."""
+    hubs = postings.groupBy("value").agg(F.min_by(F.struct("node", "sketch"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+    met = trying.join(hubs, "value").filter((F.col("node") != F.col("hub.node")) & _matches("sketch", "hub.sketch"))
+    best = met.groupBy("node", F.col("hub.node").alias("hub")).count().groupBy("node").agg(
+        F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    return best.select(F.least("hub", "node").alias("src"), F.greatest("hub", "node").alias("dst")).distinct()
+
+
+def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(node, text): one text for each set."""
-    sources, rows = nodes.join(firsts, "node").alias("s"), _rows(docs, id_col, text_col).alias("r")
+    sources, rows = nodes.join(sets, "node").alias("s"), _rows(docs, id_col, text_col).alias("r")
     same = (F.col("s.text_key") == F.col("r.text_key")) & F.col("s.id").eqNullSafe(F.col("r.id"))
-    return written(sources.join(rows, same).select("node", "text").dropDuplicates(["node"]))
+    return sources.join(rows, same).select("node", "text").dropDuplicates(["node"])
+
+
+def _sets_of(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingle_sets``, a bounded part of the texts at a time."""
+    parts = [shingle_sets(part) for _, _, part in Texts.from_arrow(column).slices(SLICE_BYTES)]
+    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _similar(common: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -122,9 +147,9 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.slice(first, 500)
-                (a, n_a), (b, n_b) = [shingle_sets(Texts.from_arrow(rows[t])) for t in ("a", "b")]
+            for first, end, _ in Texts.from_arrow(pc.binary_join_element_wise(batch["a"], batch["b"], "")).slices(SLICE_BYTES):
+                rows = batch.slice(first, end - first)
+                (a, n_a), (b, n_b) = [_sets_of(rows[t]) for t in ("a", "b")]
                 pair_a, pair_b = [np.repeat(np.arange(len(rows)), n).astype(np.uint64) * STRIDE for n in (n_a, n_b)]
                 shared = np.isin(mix(a + pair_a), mix(b + pair_b))
                 common = np.bincount(np.repeat(np.arange(len(rows)), n_a)[shared], minlength=len(rows))
@@ -139,7 +164,7 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the groups of each cluster (node, group, cluster).
 
     Sets outside a cluster's largest group are compared with all its sets, in blocks of
-    bounded size.  Of several links between a set and a group, one is returned."""
+    bounded size.  The result connects what links connect, with one row per block and set."""
     groups = clusters.groupBy("cluster", "group").count().groupBy("cluster").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"), F.sum("count").alias("sets"),
         F.max("count").alias("most"), F.count("*").alias("groups")).filter("groups > 1")
@@ -157,7 +182,7 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
         sides = []
         right = right.select(["all_node", "all_group", "all_text"]).rename_columns(["node", "group", "text"])
         for side in (left, right):
-            hashes, counts = shingle_sets(Texts.from_arrow(side["text"]))
+            hashes, counts = _sets_of(side["text"])
             sides.append((hashes, np.repeat(np.arange(len(side)), counts), counts))
         (a, row_a, n_a), (b, row_b, n_b) = sides
         known = np.intersect1d(a, b)
@@ -174,9 +199,17 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
             common += marks[0] @ marks[1].T
         group_a, group_b = left["group"].to_numpy(), right["group"].to_numpy()
         linked = _similar(common, n_a[:, None] + n_b) & (group_a[:, None] != group_b)
-        src, dst = np.nonzero(linked)
-        _, once = np.unique(np.stack([src, group_b[dst]]), axis=1, return_index=True)
-        return pa.table({"src": left["node"].to_numpy()[src[once]], "dst": right["node"].to_numpy()[dst[once]]})
+        # Only connections matter: each set names the first one that links lead to.
+        label = np.arange(len(left))
+        while True:
+            reached = np.where(linked, label[:, None], len(left)).min(axis=0, initial=len(left))
+            lower = np.minimum(label, np.where(linked, reached, len(left)).min(axis=1, initial=len(left)))
+            if (lower == label).all():
+                break
+            label = lower
+        nodes, moved, met = left["node"].to_numpy(), label < np.arange(len(left)), reached < len(left)
+        return pa.table({"src": np.append(nodes[moved], right["node"].to_numpy()[met]),
+                         "dst": np.append(nodes[label[moved]], nodes[reached[met]])})
 
     return others.groupBy("cluster", "i", "j").cogroup(every.groupBy("all_cluster", "i", "j")).applyInArrow(compare, "src long, dst long")
 
@@ -184,20 +217,18 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
 def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text_key, n_shingles, group) of each document; ``group`` is NULL for a text without words."""
     described = written(_describe(docs, id_col, text_col))
-    sets = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"))
     source = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
-    firsts = described.filter("node IS NOT NULL").groupBy("node").agg(source.alias("s")).select("node", "s.id", "s.text_key")
+    sets = written(described.filter("node IS NOT NULL").groupBy("node").agg(
+        F.first("signature").alias("signature"), source.alias("s")).select("node", "signature", "s.id", "s.text_key"))
     postings = written(_postings(sets))
-    key = ["at", "value"]
+    texts = written(_texts(postings.select("node").distinct(), sets, docs, id_col, text_col))
 
-    # Each set of a large group meets several others, so few stay apart by chance.
-    turn = F.xxhash64("node", F.col("at") % HUBS)
-    hubs = postings.groupBy(*key).agg(F.min_by(F.struct("node", "signature"), turn).alias("hub"))
-    pair = [F.least("hub.node", "node").alias("src"), F.greatest("hub.node", "node").alias("dst")]
-    near = written(postings.join(hubs, key).filter(F.col("node") != F.col("hub.node")).filter(
-        _matches("signature", "hub.signature")).select(*pair).distinct())
-    texts = _texts(_nodes(near), firsts, docs, id_col, text_col)
-    links = written(_links(near, texts))
+    trying, near, links = postings, None, None
+    for turn in range(HUBS):
+        pairs = written(_hub_pairs(trying, postings, turn))
+        found = written(_links(pairs, texts))
+        near, links = (pairs, found) if near is None else (near.unionAll(pairs), links.unionAll(found))
+        trying = trying.join(_nodes(found), "node", "left_anti")
 
     # Sets that were compared, directly or through others, form a cluster.  Its sets can be
     # linked without their hub, so what the hubs left apart is compared in full.
@@ -208,17 +239,16 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # Sets of one posting can also be in different clusters, if they have little in common
     # with its hub.
     placed = postings.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-    sizes = placed.groupBy(*key, "cluster").count().groupBy(*key).agg(
+    sizes = placed.groupBy("value", "cluster").count().groupBy("value").agg(
         F.max(F.struct("count", "cluster"))["cluster"].alias("largest"), F.count("*").alias("clusters")).filter("clusters > 1")
-    apart = placed.join(sizes, key)
+    apart = placed.join(sizes, "value")
     others = apart.filter(F.col("cluster") != F.col("largest")).select(
-        *key, *[F.col(c).alias(f"other_{c}") for c in ("node", "cluster", "signature")])
-    crossing = others.join(apart, key).filter(
-        (F.col("cluster") != F.col("other_cluster")) & _matches("signature", "other_signature"))
+        "value", *[F.col(c).alias(f"other_{c}") for c in ("node", "cluster", "sketch")])
+    crossing = others.join(apart, "value").filter(
+        (F.col("cluster") != F.col("other_cluster")) & _matches("sketch", "other_sketch"))
     pairs = written(crossing.select(F.least("other_node", "node").alias("src"), F.greatest("other_node", "node").alias(
         "dst")).distinct())
-    if not pairs.isEmpty():
-        links = links.unionByName(_links(pairs, _texts(_nodes(pairs), firsts, docs, id_col, text_col)))
+    links = links.unionByName(_links(pairs, texts))
     groups = _grouped(links)
 
     return described.join(groups, "node", "left").select("id", "text_key", "n_shingles", F.coalesce("group", "node").alias("group"))
