@@ -8,12 +8,14 @@ the same part of the page.
 
 Tags and names mark parts around the article, but layouts also put such marks on elements that
 enclose it.  So a mark counts only on parts that hold neither the article nor most of its prose.
+Adverts and the like inside a sentence are left out of its block.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -43,6 +45,9 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
 LAYOUT = frozenset("form header masthead menu nav navbar navigation share sharing sidebar social toolbar widget".split())
 # Parts with articles of their own, which are not the page's if there is prose elsewhere.
 COMPANIONS = frozenset("aside comment comments promo promotion related replies reply respond sponsored".split())
+# The marks that count on a piece of a sentence.  Others also name highlighted code or headings.
+INSERTED = frozenset("ad ads advert adverts advertisement consent cookie cookies newsletter promo promotion share sharing "
+                     "sponsor sponsored subscribe".split())
 # "has-sidebar" and "no-comments" describe a page, not a part of it.
 DESCRIBING = frozenset("has no with without".split())
 # The commonest words of English, French, German and Spanish.
@@ -68,6 +73,23 @@ class _Part(NamedTuple):
     marks: frozenset[str]
 
 
+def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The marks in the attributes of a tag."""
+    found = set()
+    for name in {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}:
+        words = _MARK.split(name)
+        found |= {w for before, w in zip(["", *words], words) if w in MARKS and before not in DESCRIBING}
+    return found
+
+
+class _Insert(NamedTuple):
+    """A marked piece of a sentence: its tag, how many of these are open, and what the block had before."""
+    tag: str
+    depth: int
+    pieces: int
+    linked: int
+
+
 class _Blocks(HTMLParser):
     """Collects (text, linked characters, part of the page) per block."""
 
@@ -75,51 +97,71 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, int, bool]] = []
+        self.open_tags: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = self.in_link = self.part = 0
+        self.paragraph: int | None = None
+        self.insert: _Insert | None = None
         self.parts = [_Part(0, "", frozenset())]
         self.hidden = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, self.part))
-        self.text, self.linked = [], 0
+            self.blocks.append((text, self.linked, self.part if self.paragraph is None else self.paragraph))
+        self.text, self.linked, self.insert = [], 0, None
+
+    def new_part(self, tag: str, marks: set[str]) -> int:
+        self.parts.append(_Part(self.part, tag, frozenset(marks)))
+        return len(self.parts) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         self.in_link += tag == "a" and not self.in_link
         if tag in INLINE:
+            if self.insert:
+                self.insert = self.insert._replace(depth=self.insert.depth + (tag == self.insert.tag))
+            elif attrs and tag not in VOID and _marks(attrs) & INSERTED:
+                self.insert = _Insert(tag, 1, len(self.text), self.linked)
             return
         self.end_block()
+        # A paragraph ends where another block begins, but can have scripts.
+        if tag not in HIDDEN:
+            self.paragraph = None
+        if tag == "p" and not self.hidden and (marks := _marks(attrs)):
+            self.paragraph = self.new_part(tag, marks)
         if tag in VOID or tag == "p":
             return
         self.open.append((tag, self.part, self.hidden))
+        self.open_tags[tag] += 1
         self.hidden = self.hidden or tag in HIDDEN
         if self.hidden:
             return
         marks = {tag} if tag in FURNITURE else set()
         if tag not in ("html", "body"):
-            for name in {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}:
-                words = _MARK.split(name)
-                marks |= {w for before, w in zip(["", *words], words) if w in MARKS and before not in DESCRIBING}
+            marks |= _marks(attrs)
         if marks or tag in MAIN or tag == "header":
-            self.parts.append(_Part(self.part, tag, frozenset(marks)))
-            self.part = len(self.parts) - 1
+            self.part = self.new_part(tag, marks)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = 0
         if tag in INLINE:
+            if self.insert and tag == self.insert.tag:
+                self.insert = self.insert._replace(depth=self.insert.depth - 1)
+                if not self.insert.depth:
+                    del self.text[self.insert.pieces:]
+                    self.linked, self.insert = self.insert.linked, None
             return
         self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                _, self.part, self.hidden = self.open[i]
-                del self.open[i:]
-                self.in_link = 0
-                return
+        if tag not in HIDDEN:
+            self.paragraph = None
+        closed = "" if self.open_tags[tag] else tag
+        while closed != tag:
+            closed, self.part, self.hidden = self.open.pop()
+            self.open_tags[closed] -= 1
+            self.in_link = 0
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -248,13 +290,20 @@ def extract_main_text(html: str | None) -> str:
         label = labels[i]
         if label is None:
             near = decided.get(part, [] if kind == "main" else everywhere)
-            # On a tie the later block decides, as headings belong to what follows.
-            label = labels[min(near, key=lambda j: (abs(j - i), -j))] if near else kind == "main" or not everywhere
+            label = labels[_nearest(near, i)] if near else kind == "main" or not everywhere
         if label:
             kept.append(text)
     return " ".join(kept)
 
 
+def _nearest(places: list[int], i: int) -> int:
+    """The one of some ascending places that is nearest to i.  On a tie the later one, as headings
+    belong to what follows."""
+    at = bisect_left(places, i)
+    around = places[max(at - 1, 0):at + 1]
+    return min(around, key=lambda j: (abs(j - i), -j))
+
+
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the article text in place of the html.
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import uuid
 from collections import Counter
 
@@ -303,6 +304,34 @@ def test_lists_beside_english_prose_are_no_main_text():
     assert main_text.extract_main_text(f"<div>{prose}</div><div>{keywords}</div>") == prose
 
 
+@pytest.mark.parametrize("insert", [
+    "<p class=ad>Buy our new boots today and save a lot of money with this code for all of the shop</p>",
+    "<p class='cookie-notice'>We use cookies.</p>", "<p class=ad>Buy<script>show()</script> boots</p>",
+    "<p>The gulls <span class=ad>Buy <span>new</span> boots</span>left in the autumn of that year.</p>"])
+def test_adverts_inside_an_article_go(insert):
+    prose = "The birds of the coast were counted by the volunteers in all of the months from July to October."
+    text = main_text.extract_main_text(f"<article><p>{prose}</p>{insert}<p>{prose}</p></article>")
+    left = "The gulls left in the autumn of that year. " if "gulls" in insert else ""
+    assert text == f"{prose} {left}{prose}"
+
+
+def test_marks_inside_a_sentence_that_do_not_name_adverts():
+    code = "<article><h1><span class=header>Title</span></h1><pre>x = 1 <span class=comment># one</span></pre></article>"
+    assert main_text.extract_main_text(code) == "Title x = 1 # one"
+
+
+@pytest.mark.parametrize("piece", ["<p>short</p>", "<div>open</section>", "<p class=ad>x<b>y</b></p>", "<span class=ad>z"])
+def test_time_grows_in_proportion_to_the_page(piece):
+    prose = "<p>The birds of the coast were counted by the volunteers in all of the months.</p>"
+
+    def seconds(n):
+        start = time.process_time()
+        main_text.extract_main_text(prose + piece * n + prose)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 16 * seconds(10_000) + 0.5
+
+
 def test_language_id(spark, empty):
     samples = {"x": "the quick thing with that ", "y": "der schnelle und nicht das ", "z": "él niño que señor más "}
     texts = [(" ".join(_random.choices(s.split(), k=30)), lang) for lang, s in samples.items() for _ in range(60)]
