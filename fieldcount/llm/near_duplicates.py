@@ -2,8 +2,9 @@
 
 A document is the set of its two-word shingles, and documents are linked if their sets
 have a Jaccard similarity of at least 0.8.  Equal sets are grouped first and count as one
-from then on.  Each distinct set gets a MinHash signature, and is posted under its
-(coordinate, value) pairs:
+from then on.  Each distinct set gets a signature, and is posted under its (coordinate, value)
+pairs.  A coordinate joins two neighbouring MinHash values: single ones are often those of
+common phrases, which ever more sets share as a corpus grows.
 
 * values that no other set has cannot collide, and a set with fewer shared values than a
   link needs has no partner at all; that removes most sets;
@@ -31,9 +32,11 @@ from fieldcount.llm.text_arrays import Texts, first_places, mix
 from fieldcount.operators.geo import connected_groups
 
 SIMILARITY_PERCENT = 80
-COORDINATES = 32
+MINIMA = 32
 #: Sets with a similarity of 0.8 agree in fewer values with a probability of 1e-6.
 LEAST_MATCHES = 14
+#: The same for coordinates, which join two neighbouring values each.
+LEAST_COORDINATES = 4
 #: Hubs that a set tries in turn.
 HUBS = 3
 #: Most sets on each side of a full comparison, about.
@@ -45,7 +48,7 @@ STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, MINIMA, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +81,7 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 hashes, counts = shingle_sets(part)
                 some = np.flatnonzero(counts)
                 node = np.zeros(len(part), np.uint64)
-                signature = np.zeros((len(part), COORDINATES), np.uint64)
+                signature = np.zeros((len(part), MINIMA), np.uint64)
                 if len(some):
                     starts = (np.cumsum(counts) - counts)[some]
                     node[some] = np.add.reduceat(mix(hashes), starts)
@@ -88,7 +91,7 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     *[batch[c].slice(first, end - first) for c in ("id", "text_key")], pa.array(counts, pa.int64()),
                     pa.array(node.view(np.int64), mask=counts == 0),
-                    pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int64).ravel()), COORDINATES).cast(
+                    pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int64).ravel()), MINIMA).cast(
                         pa.list_(pa.int64()))], names=["id", "text_key", "n_shingles", "node", "signature"])
 
     return rows.mapInArrow(describe, "id long, text_key long, n_shingles long, node long, signature array<long>")
@@ -98,13 +101,14 @@ def _postings(sets: DataFrame) -> DataFrame:
     """(value, node, sketch): each set under a prefix of its rarest shared values.  The values of
     different coordinates do not meet, as they have 64 bits.
 
-    The sketch has a byte of each value.  It is enough to count how many agree: equal values
-    always do, and others rarely."""
-    values = sets.select("node", F.explode("signature").alias("value"))
+    The sketch has a byte of each MinHash value.  It is enough to count how many agree: equal
+    values always do, and others rarely."""
+    joined = F.transform("signature", lambda v, i: F.xxhash64(v, F.get("signature", (i + 1) % MINIMA)))
+    values = sets.select("node", F.explode(joined).alias("value"))
     shared = values.groupBy("value").count().filter("count > 1")
     prefix = F.sort_array(F.collect_list(F.struct("count", "value")))
     # Unshared values are the rarest, so they use up the prefix first.
-    length = F.size("shared") - LEAST_MATCHES + 1
+    length = F.size("shared") - LEAST_COORDINATES + 1
     chosen = values.join(shared, "value").groupBy("node").agg(prefix.alias("shared")).filter(length > 0).select(
         F.explode(F.slice("shared.value", 1, length)).alias("value"), "node")
     return chosen.join(sets.select("node", F.transform("signature", lambda v: (v % 128).cast("byte")).alias("sketch")), "node")
