@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcount.operators import curation, population, seasons
+from fieldcount.operators import breaks, curation, population, seasons
 from fieldcount.plans.facts import persist
 from fieldcount.sources.readers import load_inputs
 
@@ -160,3 +160,9 @@ def abundance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the mean peak count with a 95 % interval."""
     return seasons.site_mean_intervals(surveys_of(spark, data_dir))
+
+
+def site_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the year from which counts settled at another level, and how likely chance alone
+    explains it."""
+    return breaks.site_level_breaks(surveys_of(spark, data_dir))

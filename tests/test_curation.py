@@ -4,13 +4,14 @@ surveys are made up for the tests."""
 from __future__ import annotations
 
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldcount.functions.keys import true_survey_date
-from fieldcount.operators import curation, population, seasons
+from fieldcount.operators import breaks, curation, population, seasons
 from fieldcount.plans import curation as jobs
 from fieldcount.sources.readers import load_inputs
 from fieldcount.sources.tables import source_tag, table_location
@@ -125,3 +126,34 @@ def test_site_mean_intervals(spark):
         assert r.n_surveys == len(peaks[site]) and r.mean_peak == pytest.approx(np.mean(peaks[site]))
         assert (means < r.lower - 1e-7).mean() < 0.05 and (means <= r.lower + 1e-7).mean() > 0.01
         assert (means > r.upper + 1e-7).mean() < 0.05 and (means >= r.upper - 1e-7).mean() > 0.01
+
+
+def best_split(years, peaks):
+    """(score, year) of the best division, the earliest of equal ones."""
+    best = (-1.0, None)
+    for year in sorted(set(years))[1:]:
+        a, b = [p for y, p in zip(years, peaks) if y < year], [p for y, p in zip(years, peaks) if y >= year]
+        score = (np.mean(a) - np.mean(b)) ** 2 * len(a) * len(b) / len(peaks)
+        if score > best[0] * (1 + 1e-9) + 1e-12:
+            best = (score, year)
+    return best
+
+
+def test_site_level_breaks(spark):
+    sites = {"A": [(2013, 5), (2013, 6), (2014, 5), (2015, 50), (2015, 40), (2016, 45), (2017, 60)],
+             "B": [(2013, 1), (2014, 0), (2015, 1), (2015, 0), (2016, 1)], "C": [(2013, 7), (2014, 7)],
+             "D": [(2013, 7), (2013, 9)], "E": [(2013, 1), (2013, 3), (2014, 3), (2014, 1)], "F": [(2014, 0), (2016, 8)]}
+    for factor in (1, 0.3):
+        rows = [(s, y, p * factor) for s, x in sites.items() for y, p in x]
+        got = {r.site_id: r for r in breaks.site_level_breaks(made_up(spark, rows)).collect()}
+        assert set(got) == set("ABCEF")
+        assert tuple(got["C"])[1:] == (2, None, None, None, 1.0)
+        for site in "ABEF":
+            years, peaks = zip(*sites[site])
+            score, year = best_split(years, peaks)
+            share = np.mean([best_split(years, p)[0] >= score * (1 - 1e-9) - 1e-12 for p in permutations(peaks)])
+            r = got[site]
+            assert (r.n_surveys, r.break_year) == (len(peaks), str(year))
+            assert r.mean_before == pytest.approx(factor * np.mean([p for y, p in sites[site] if y < year]))
+            assert r.mean_after == pytest.approx(factor * np.mean([p for y, p in sites[site] if y >= year]))
+            assert abs(r.p_value - share) <= 0.01 + share / 10
