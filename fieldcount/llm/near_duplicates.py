@@ -10,10 +10,11 @@ from then on.  Each distinct set gets a MinHash signature, and is posted under i
 * of the others, the rarest values come first, and a prefix of them is enough: two sets
   with enough equal values must share one of it.
 
-Only connections matter, so the sets of a posting are first compared with a single one of
-them, its hub.  A set counts how often it collides with each hub and tries the one it meets
-most; if they are not linked, it tries another in the next turn.  What is still apart then is
-compared in full, if enough of all values agree.
+Only connections matter, so the sets of a posting first meet a few of them only, its hubs.
+A set counts the values that it shares with each hub and is compared with the best; if they
+are not linked, it tries others.  What is still apart then is compared in full, if enough of
+all values agree.  All of this is decided from the signatures; texts are read only for sets
+with a candidate.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcount.llm.frames import free_name, written
@@ -34,7 +35,7 @@ SIMILARITY_PERCENT = 80
 COORDINATES = 32
 #: Sets with a similarity of 0.8 agree in fewer values with a probability of 1e-6.
 LEAST_MATCHES = 14
-#: Hubs that a set tries in turn.
+#: Hubs of a posting, and hubs that a set tries at most.
 HUBS = 3
 #: Most sets on each side of a full comparison, about.
 BLOCK = 1000
@@ -68,8 +69,8 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_key, n_shingles, node, signature): ``node`` is a hash of the whole set, NULL for an
-    empty one."""
+    """(id, text_key, n_shingles, node, signature, sketch): ``node`` is a hash of the whole set, NULL
+    for an empty one.  The sketch has one byte of each value of the signature, eight to a number."""
     rows = _rows(docs, id_col, text_col)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,21 +86,23 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     for i, seed in enumerate(_SEEDS):
                         values = mix(hashes * seed)
                         signature[some, i] = np.minimum.reduceat(values, starts)
+                sketch = signature.astype(np.uint8).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     *[batch[c].slice(first, end - first) for c in ("id", "text_key")], pa.array(counts, pa.int64()),
                     pa.array(node.view(np.int64), mask=counts == 0),
-                    pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int64).ravel()), COORDINATES).cast(
-                        pa.list_(pa.int64()))], names=["id", "text_key", "n_shingles", "node", "signature"])
+                    *[pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
+                      for x in (signature.view(np.int64), sketch)]],
+                    names=["id", "text_key", "n_shingles", "node", "signature", "sketch"])
 
-    return rows.mapInArrow(describe, "id long, text_key long, n_shingles long, node long, signature array<long>")
+    return rows.mapInArrow(
+        describe, "id long, text_key long, n_shingles long, node long, signature array<long>, sketch array<long>")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
     """(value, node, sketch): each set under a prefix of its rarest shared values.  The values of
     different coordinates do not meet, as they have 64 bits.
 
-    The sketch has a byte of each value.  It is enough to count how many agree: equal values
-    always do, and others rarely."""
+    The sketch is enough to count how many values agree: equal ones always do, and others rarely."""
     values = sets.select("node", F.explode("signature").alias("value"))
     shared = values.groupBy("value").count().filter("count > 1")
     prefix = F.sort_array(F.collect_list(F.struct("count", "value")))
@@ -107,27 +110,60 @@ def _postings(sets: DataFrame) -> DataFrame:
     length = F.size("shared") - LEAST_MATCHES + 1
     chosen = values.join(shared, "value").groupBy("node").agg(prefix.alias("shared")).filter(length > 0).select(
         F.explode(F.slice("shared.value", 1, length)).alias("value"), "node")
-    return chosen.join(sets.select("node", F.transform("signature", lambda v: (v % 128).cast("byte")).alias("sketch")), "node")
-
-
-def _matches(a: str, b: str) -> F.Column:
-    equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
-    return F.aggregate(equal, F.lit(0), lambda n, x: n + x) >= LEAST_MATCHES
+    return chosen.join(sets.select("node", "sketch"), "node")
+
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """In how many bytes two sketches agree."""
+    differing = F.lit(0)
+    for i in range(COORDINATES // 8):
+        bits = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+        for step in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        # The lowest bit of each byte now tells whether any of its bits was set.
+        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return F.lit(COORDINATES) - differing
+
+
+def _hub_pairs(postings: DataFrame) -> DataFrame:
+    """(node, hub, turn): each set with up to ``HUBS`` hubs that agree with it in enough values,
+    the one that agrees most in turn 0."""
+    turns = range(HUBS)
+    hubs = postings.groupBy("value").agg(*[
+        F.min_by(F.struct("node", "sketch"), F.xxhash64("node", F.lit(t))).alias(f"hub_{t}") for t in turns])
+    agreeing = [_agreeing(F.col("sketch"), F.col(f"hub_{t}.sketch")) for t in turns]
+    met = postings.join(hubs, "value").select("node", *[
+        F.when((F.col("node") != F.col(f"hub_{t}.node")) & (n >= LEAST_MATCHES),
+               F.struct(n.alias("agreeing"), F.col(f"hub_{t}.node").alias("hub"))).alias(f"met_{t}")
+        for t, n in enumerate(agreeing)])
+    best = met.groupBy("node").agg(*[F.max(f"met_{t}").alias(f"met_{t}") for t in turns])
+    tries = F.sort_array(F.array_distinct(F.array_compact(F.array(*[f"met_{t}" for t in turns]))), asc=False)
+    return best.select("node", F.posexplode(tries).alias("turn", "met")).select("node", "met.hub", "turn")
+
+
+def _crossing_pairs(postings: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(src, dst): sets of one posting in different clusters that agree in enough values.  They
+    have little in common with its hubs."""
+    placed = postings.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    sizes = placed.groupBy("value", "cluster").count().groupBy("value").agg(
+        F.max(F.struct("count", "cluster"))["cluster"].alias("largest"), F.count("*").alias("clusters")).filter("clusters > 1")
+    apart = placed.join(sizes, "value")
+    others = apart.filter(F.col("cluster") != F.col("largest")).select(
+        "value", *[F.col(c).alias(f"other_{c}") for c in ("node", "cluster", "sketch")])
+    return _pairs(others.join(apart, "value").filter(
+        (F.col("cluster") != F.col("other_cluster")) & (_agreeing(F.col("sketch"), F.col("other_sketch")) >= LEAST_MATCHES)),
+        "node", "other_node")
 
 
-def _hub_pairs(trying: DataFrame, postings: DataFrame, turn: int) -> DataFrame:
-    """(src, dst): each set of the postings ``trying`` with the hub that it meets most, of those
-    that agree with it in enough values."""
-    hubs = postings.groupBy("value").agg(F.min_by(F.struct("node", "sketch"), F.xxhash64("node", F.lit(turn))).alias("hub"))
-    met = trying.join(hubs, "value").filter((F.col("node") != F.col("hub.node")) & _matches("sketch", "hub.sketch"))
-    best = met.groupBy("node", F.col("hub.node").alias("hub")).count().groupBy("node").agg(
-        F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    return best.select(F.least("hub", "node").alias("src"), F.greatest("hub", "node").alias("dst")).distinct()
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
 
 def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(node, text): one text for each set."""
-    sources, rows = nodes.join(sets, "node").alias("s"), _rows(docs, id_col, text_col).alias("r")
+    # Written first, so that Spark knows the size and need not shuffle all texts for a few sets.
+    sources = written(nodes.join(sets, "node").select("node", "id", "text_key")).alias("s")
+    rows = _rows(docs, id_col, text_col).alias("r")
     same = (F.col("s.text_key") == F.col("r.text_key")) & F.col("s.id").eqNullSafe(F.col("r.id"))
     return sources.join(rows, same).select("node", "text").dropDuplicates(["node"])
 
@@ -219,37 +255,24 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     described = written(_describe(docs, id_col, text_col))
     source = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
     sets = written(described.filter("node IS NOT NULL").groupBy("node").agg(
-        F.first("signature").alias("signature"), source.alias("s")).select("node", "signature", "s.id", "s.text_key"))
+        F.first("signature").alias("signature"), F.first("sketch").alias("sketch"), source.alias("s")).select(
+        "node", "signature", "sketch", "s.id", "s.text_key"))
     postings = written(_postings(sets))
-    texts = written(_texts(postings.select("node").distinct(), sets, docs, id_col, text_col))
-
-    trying, near, links = postings, None, None
-    for turn in range(HUBS):
-        pairs = written(_hub_pairs(trying, postings, turn))
-        found = written(_links(pairs, texts))
-        near, links = (pairs, found) if near is None else (near.unionAll(pairs), links.unionAll(found))
-        trying = trying.join(_nodes(found), "node", "left_anti")
-
-    # Sets that were compared, directly or through others, form a cluster.  Its sets can be
-    # linked without their hub, so what the hubs left apart is compared in full.
-    clusters = _grouped(near).withColumnRenamed("group", "cluster")
+    met = written(_hub_pairs(postings))
+    near = _pairs(met, "node", "hub")
+    # Sets that meet, directly or through others, form a cluster.
+    clusters = written(_grouped(near).withColumnRenamed("group", "cluster"))
+    crossing = written(_crossing_pairs(postings, clusters))
+    texts = written(_texts(_nodes(near.unionAll(crossing)), sets, docs, id_col, text_col))
+
+    links = written(_links(_pairs(met.filter("turn = 0"), "node", "hub").unionAll(crossing), texts))
+    alone = met.filter("turn > 0").join(_nodes(links), "node", "left_anti")
+    links = links.unionAll(written(_links(_pairs(alone, "node", "hub"), texts)))
+
+    # The sets of a cluster can be linked without their hubs, so what these left apart is
+    # compared in full.
     grouped = clusters.join(_grouped(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    links = written(links.unionByName(_links_within(grouped, texts)))
-
-    # Sets of one posting can also be in different clusters, if they have little in common
-    # with its hub.
-    placed = postings.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-    sizes = placed.groupBy("value", "cluster").count().groupBy("value").agg(
-        F.max(F.struct("count", "cluster"))["cluster"].alias("largest"), F.count("*").alias("clusters")).filter("clusters > 1")
-    apart = placed.join(sizes, "value")
-    others = apart.filter(F.col("cluster") != F.col("largest")).select(
-        "value", *[F.col(c).alias(f"other_{c}") for c in ("node", "cluster", "sketch")])
-    crossing = others.join(apart, "value").filter(
-        (F.col("cluster") != F.col("other_cluster")) & _matches("sketch", "other_sketch"))
-    pairs = written(crossing.select(F.least("other_node", "node").alias("src"), F.greatest("other_node", "node").alias(
-        "dst")).distinct())
-    links = links.unionByName(_links(pairs, texts))
-    groups = _grouped(links)
+    groups = _grouped(links.unionByName(written(_links_within(grouped, texts))))
 
     return described.join(groups, "node", "left").select("id", "text_key", "n_shingles", F.coalesce("group", "node").alias("group"))
 
