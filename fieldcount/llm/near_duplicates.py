@@ -27,9 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcount.llm.components import linked_groups
 from fieldcount.llm.frames import free_name, written
 from fieldcount.llm.text_arrays import Texts, first_places, mix
-from fieldcount.operators.geo import connected_groups
 
 SIMILARITY_PERCENT = 80
 COORDINATES = 32
@@ -261,7 +261,7 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     met = written(_hub_pairs(postings))
     near = _pairs(met, "node", "hub")
     # Sets that meet, directly or through others, form a cluster.
-    clusters = written(_grouped(near).withColumnRenamed("group", "cluster"))
+    clusters = linked_groups(near).withColumnRenamed("group", "cluster")
     crossing = written(_crossing_pairs(postings, clusters))
     texts = written(_texts(_nodes(near.unionAll(crossing)), sets, docs, id_col, text_col))
 
@@ -271,8 +271,8 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     # The sets of a cluster can be linked without their hubs, so what these left apart is
     # compared in full.
-    grouped = clusters.join(_grouped(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    groups = _grouped(links.unionByName(written(_links_within(grouped, texts))))
+    grouped = clusters.join(linked_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    groups = linked_groups(links.unionByName(written(_links_within(grouped, texts))))
 
     return described.join(groups, "node", "left").select("id", "text_key", "n_shingles", F.coalesce("group", "node").alias("group"))
 
@@ -297,12 +297,6 @@ def _nodes(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _grouped(links: DataFrame) -> DataFrame:
-    """(node, group) of all linked sets."""
-    groups = connected_groups(_nodes(links).withColumnRenamed("node", "id"), links)
-    return groups.select(F.col("id").alias("node"), F.col("group_id").alias("group"))
-
-
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.  Of rows that
     share this id, all stay.  If all ids of a group are missing, one of its rows stays."""
