@@ -109,7 +109,8 @@ def build_index(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         if texts:
             yield _shard(pa.concat_arrays(ids), texts, arrow_schema)
 
-    return written(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(index, schema))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    return written(texts.mapInArrow(index, schema), rows_per_file=1)
 
 
 class ShardSearch:

@@ -63,6 +63,13 @@ def test_ranked_search_equals_scoring_all(spark, size):
     assert Counter(tuple(r) for r in ranked_search.search(index, queries, k=10, block_terms=5).collect()) == _ranked(10)
 
 
+def test_large_index_rows_have_files_of_their_own(spark):
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string").coalesce(1)
+    index = ranked_search.build_index(docs, shard_docs=20)
+    files = index.groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 10 and {r["count"] for r in files} == {1}
+
+
 def test_ranked_search_of_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     queries = spark.createDataFrame(QUERIES, "item_id long, text string")
