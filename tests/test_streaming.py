@@ -63,6 +63,18 @@ def test_site_year_totals_revised_by_late_readings(spark, deliveries):
     assert_same_rows(totals.current(), duck(folder), jobs.SITE_YEAR_TOTALS_STREAM_SQL)
 
 
+def test_readings_are_reduced_before_their_peaks_are_kept(spark):
+    # Made-up readings of three surveys, one of them in another year.
+    rows = spark.range(3000).selectExpr(
+        "element_at(array('AAAA2015701', 'AAAA2015702', 'AAAA2016701'), CAST(id % 3 + 1 AS INT)) AS record_id", "id AS obs_id",
+        "'AAAA' AS site_id", "CAST(id AS DOUBLE) AS count", "TIMESTAMP_NTZ'2016-08-01 10:00:00' AS loaded_at")
+    landing = tempfile.mkdtemp(prefix="landing-peaks-")
+    deliver(rows, landing, "a", 1)
+    peaks, totals = jobs.maintain_site_year_totals(spark, landing, tempfile.mkdtemp(prefix="stream-peaks-"))
+    assert spark.read.parquet(peaks).count() == 2
+    assert {tuple(r) for r in totals.current().collect()} == {("AAAA", "2015", 2, 5995.0, 2998.0), ("AAAA", "2016", 1, 2999.0, 2999.0)}
+
+
 def test_daily_load_volume_resume(spark, deliveries):
     table, folder = run_twice(spark, deliveries, "counts", jobs.maintain_daily_load)
     assert_same_rows(jobs.daily_load_volume(table), duck(folder), jobs.DAILY_LOAD_VOLUME_STREAM_SQL)
