@@ -13,21 +13,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PERMUTATIONS = 10_000
-#: Values rearranged at once.
+#: The rearrangements are all products of so many random ones with as many others.
+FACTORS = 100
+#: Values handled at once.
 BLOCK_VALUES = 1 << 20
 
 SCHEMA = "site_id string, n_surveys long, break_year string, mean_before double, mean_after double, p_value double"
 
 
-def _split_scores(centred: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each row of counts in order of their years, and each year after the first: how far the
-    means before and from that year on are apart, squared and weighted by the surveys of both."""
-    n = centred.shape[1]
-    before = np.add.reduceat(centred, starts, axis=1).cumsum(axis=1)[:, :-1]
+def _split_scores(before: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """For each year after the first, how far the means before and from that year on are apart, squared
+    and weighted by the surveys of both.  ``before`` has the sums of the centred counts before that year."""
     return before**2 * (n / (starts[1:] * (n - starts[1:])))
 
 
+def _share_reaching(centred: np.ndarray, starts: np.ndarray, least: float, random: np.random.Generator) -> float:
+    """The share of random rearrangements of the counts whose best split scores ``least`` or more.
+
+    Every product of two independent random rearrangements is as random as either, and any two
+    different products are independent of each other.  So FACTORS**2 products estimate the share with the same
+    variance as that many single ones, but the sums of all of them are one matrix product."""
+    n, splits = len(centred), len(starts) - 1
+    counts = random.permuted(np.tile(centred, (FACTORS, 1)), axis=1)
+    places = np.arange(n)
+    reached = 0
+    rows = max(BLOCK_VALUES // (n * splits), 1)
+    for first in range(0, FACTORS, rows):
+        shuffled = random.permuted(np.tile(places, (min(rows, FACTORS - first), 1)), axis=1)
+        earlier = (shuffled[:, None, :] < starts[1:, None]).astype(np.float64)
+        before = (counts @ earlier.reshape(-1, n).T).reshape(-1, splits)
+        reached += int((_split_scores(before, starts, n).max(axis=1) >= least).sum())
+    return reached / FACTORS**2
+
+
 def _site_break(surveys: pd.DataFrame) -> pd.DataFrame:
     surveys = surveys.sort_values(["year", "peak_count"])
     site, n = surveys["site_id"].iloc[0], len(surveys)
@@ -40,18 +58,12 @@ def _site_break(surveys: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(site, n, None, None, None, 1.0)], columns=columns)
     # Multiplied by n, deviations of whole numbers are exact, and equal scores stay equal.
     centred = n * peaks - peaks.sum()
-    scores = _split_scores(centred[None, :], starts)[0]
+    scores = _split_scores(np.add.reduceat(centred, starts).cumsum()[:-1], starts, n)
     least = scores.max() * (1 - 1e-9) - 1e-27 * np.abs(centred).max() ** 2
     split = int(np.argmax(scores >= least)) + 1
-
-    random = np.random.default_rng(zlib.crc32(site.encode()))
-    rows = max(BLOCK_VALUES // n, 1)
-    reached = 0
-    for first in range(0, PERMUTATIONS, rows):
-        shuffled = random.permuted(np.tile(centred, (min(rows, PERMUTATIONS - first), 1)), axis=1)
-        reached += int((_split_scores(shuffled, starts).max(axis=1) >= least).sum())
+    share = _share_reaching(centred, starts, least, np.random.default_rng(zlib.crc32(site.encode())))
     at = starts[split]
-    return pd.DataFrame([(site, n, str(years[split]), peaks[:at].mean(), peaks[at:].mean(), reached / PERMUTATIONS)],
+    return pd.DataFrame([(site, n, str(years[split]), peaks[:at].mean(), peaks[at:].mean(), share)],
                         columns=columns)
 
 

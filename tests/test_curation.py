@@ -157,3 +157,23 @@ def test_site_level_breaks(spark):
             assert r.mean_before == pytest.approx(factor * np.mean([p for y, p in sites[site] if y < year]))
             assert r.mean_after == pytest.approx(factor * np.mean([p for y, p in sites[site] if y >= year]))
             assert abs(r.p_value - share) <= 0.01 + share / 10
+
+
+def test_rearrangements_come_from_few_shuffles():
+    class Counting:
+        def __init__(self):
+            self.random, self.values = np.random.default_rng(4), 0
+
+        def permuted(self, x, axis):
+            self.values += x.size
+            return self.random.permuted(x, axis=axis)
+
+    counts = np.random.default_rng(5).integers(0, 50, 60).astype(float)
+    centred, starts = 60 * counts - counts.sum(), np.arange(0, 60, 12)
+    single = np.random.default_rng(6).permuted(np.tile(centred, (40_000, 1)), axis=1)
+    sums = np.add.reduceat(single, starts, axis=1).cumsum(axis=1)[:, :-1]
+    best = (sums**2 * 60 / (starts[1:] * (60 - starts[1:]))).max(axis=1)
+    for share in (0.02, 0.3):
+        random = Counting()
+        assert abs(breaks._share_reaching(centred, starts, np.quantile(best, 1 - share), random) - share) <= 0.01 + share / 10
+        assert random.values == 2 * breaks.FACTORS * 60
