@@ -1,14 +1,11 @@
-"""Groups of near-duplicate documents, by MinHash and an inverted index of its values.
+"""Groups of near-duplicate documents, by MinHash and an inverted index of its bands.
 
 A document is the set of its two-word shingles, and documents are linked if their sets
 have a Jaccard similarity of at least 0.8.  Equal sets are grouped first and count as one
-from then on.  Each distinct set gets a MinHash signature, and is posted under its
-(coordinate, value) pairs:
-
-* values that no other set has cannot collide, and a set with fewer shared values than a
-  link needs has no partner at all; that removes most sets;
-* of the others, the rarest values come first, and a prefix of them is enough: two sets
-  with enough equal values must share one of it.
+from then on.  Each distinct set gets a MinHash signature, cut into bands of three values, and
+is posted under each band that another set has too.  Linked sets share a band almost surely.
+Sets that only have some common word pairs agree in single values, but hardly ever in a whole
+band, so most sets are not posted at all, however many documents there are.
 
 Only connections matter, so the sets of a posting first meet a few of them only, its hubs.
 A set counts the values that it shares with each hub and is compared with the best; if they
@@ -32,8 +29,11 @@ from fieldcount.llm.frames import free_name, written
 from fieldcount.llm.text_arrays import Texts, first_places, mix
 
 SIMILARITY_PERCENT = 80
+#: Sets with a similarity of 0.8 share no band with a probability of 6e-7.
+BANDS, BAND_VALUES = 20, 3
+#: Values that a sketch has a byte of.
 COORDINATES = 32
-#: Sets with a similarity of 0.8 agree in fewer values with a probability of 1e-6.
+#: Sets with a similarity of 0.8 agree in fewer of these with a probability of 1e-6.
 LEAST_MATCHES = 14
 #: Hubs of a posting, and hubs that a set tries at most.
 HUBS = 3
@@ -41,12 +41,16 @@ HUBS = 3
 BLOCK = 1000
 #: Text compared at once, in bytes; a longer text is compared alone.
 SLICE_BYTES = 1 << 20
+#: Bits for each set whose text is wanted, and at most.
+KEY_BITS, MOST_BITS = 64, 1 << 28
+#: Bits in one value of Spark's bitmap functions.
+BITMAP_BITS = 8 * 4096
 
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +72,14 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
+def _set_hashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One hash for each whole set that is not empty."""
+    return np.add.reduceat(mix(hashes), (np.cumsum(counts) - counts)[counts > 0])
+
+
 def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_key, n_shingles, node, signature, sketch): ``node`` is a hash of the whole set, NULL
-    for an empty one.  The sketch has one byte of each value of the signature, eight to a number."""
+    """(id, text_key, n_shingles, node, bands, sketch): ``node`` is a hash of the whole set, NULL for
+    an empty one.  The sketch has one byte of each of the first MinHash values, eight to a number."""
     rows = _rows(docs, id_col, text_col)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,38 +88,43 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 hashes, counts = shingle_sets(part)
                 some = np.flatnonzero(counts)
                 node = np.zeros(len(part), np.uint64)
-                signature = np.zeros((len(part), COORDINATES), np.uint64)
+                signature = np.zeros((len(part), BANDS * BAND_VALUES), np.uint64)
                 if len(some):
                     starts = (np.cumsum(counts) - counts)[some]
-                    node[some] = np.add.reduceat(mix(hashes), starts)
+                    node[some] = _set_hashes(hashes, counts)
                     for i, seed in enumerate(_SEEDS):
                         values = mix(hashes * seed)
                         signature[some, i] = np.minimum.reduceat(values, starts)
-                sketch = signature.astype(np.uint8).view(np.int64)
+                bands = np.zeros((len(part), BANDS), np.uint64)
+                for i in range(BAND_VALUES):
+                    bands = mix(bands + signature[:, i::BAND_VALUES])
+                sketch = np.ascontiguousarray(signature[:, :COORDINATES].astype(np.uint8)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     *[batch[c].slice(first, end - first) for c in ("id", "text_key")], pa.array(counts, pa.int64()),
                     pa.array(node.view(np.int64), mask=counts == 0),
                     *[pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
-                      for x in (signature.view(np.int64), sketch)]],
-                    names=["id", "text_key", "n_shingles", "node", "signature", "sketch"])
+                      for x in (bands.view(np.int64), sketch)]],
+                    names=["id", "text_key", "n_shingles", "node", "bands", "sketch"])
 
     return rows.mapInArrow(
-        describe, "id long, text_key long, n_shingles long, node long, signature array<long>, sketch array<long>")
+        describe, "id long, text_key long, n_shingles long, node long, bands array<long>, sketch array<long>")
+
+
+def _distinct_sets(described: DataFrame) -> DataFrame:
+    """(node, bands, sketch, id, text_key): each set once, with a row that has it."""
+    source = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
+    return described.filter("node IS NOT NULL").groupBy("node").agg(
+        F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), source.alias("s")).select(
+        "node", "bands", "sketch", "s.id", "s.text_key")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(value, node, sketch): each set under a prefix of its rarest shared values.  The values of
-    different coordinates do not meet, as they have 64 bits.
+    """(value, node, sketch): each set under the bands that it shares.
 
     The sketch is enough to count how many values agree: equal ones always do, and others rarely."""
-    values = sets.select("node", F.explode("signature").alias("value"))
-    shared = values.groupBy("value").count().filter("count > 1")
-    prefix = F.sort_array(F.collect_list(F.struct("count", "value")))
-    # Unshared values are the rarest, so they use up the prefix first.
-    length = F.size("shared") - LEAST_MATCHES + 1
-    chosen = values.join(shared, "value").groupBy("node").agg(prefix.alias("shared")).filter(length > 0).select(
-        F.explode(F.slice("shared.value", 1, length)).alias("value"), "node")
-    return chosen.join(sets.select("node", "sketch"), "node")
+    bands = sets.select("node", F.explode("bands").alias("value"))
+    shared = bands.groupBy("value").count().filter("count > 1").select("value")
+    return bands.join(shared, "value").join(sets.select("node", "sketch"), "node").select("value", "node", "sketch")
 
 
 def _agreeing(a: Column, b: Column) -> Column:
@@ -159,13 +173,42 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
 
+def _row_key() -> Column:
+    return F.xxhash64("id", "text_key")
+
+
+def _key_bits(keys: DataFrame) -> np.ndarray:
+    """A table of bits, one of them set for each ``key``.  It takes ``MOST_BITS`` at most."""
+    size = min(max(1 << (KEY_BITS * keys.count()).bit_length(), BITMAP_BITS), MOST_BITS)
+    place = F.pmod("key", F.lit(size))
+    found = keys.groupBy(F.floor(place / BITMAP_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(F.pmod(place, F.lit(BITMAP_BITS))).alias("bits")).toArrow()
+    bits = np.zeros((size // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for part, some in zip(found["part"].to_pylist(), found["bits"].to_pylist()):
+        bits[part] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
 def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(node, text): one text for each set."""
-    # Written first, so that Spark knows the size and need not shuffle all texts for a few sets.
-    sources = written(nodes.join(sets, "node").select("node", "id", "text_key")).alias("s")
-    rows = _rows(docs, id_col, text_col).alias("r")
-    same = (F.col("s.text_key") == F.col("r.text_key")) & F.col("s.id").eqNullSafe(F.col("r.id"))
-    return sources.join(rows, same).select("node", "text").dropDuplicates(["node"])
+    """(node, text): one text for each set, and a few of others.
+
+    Each task picks its texts by a table of bits, so that no other text is shuffled."""
+    bits = _key_bits(written(nodes.join(sets, "node").select(_row_key().alias("key"))))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["key"].to_numpy().view(np.uint64) & np.uint64(8 * len(bits) - 1)
+            wanted = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+            text = batch["text"].filter(pa.array(wanted.astype(bool)))
+            for first, end, part in Texts.from_arrow(text).slices(SLICE_BYTES):
+                hashes, counts = shingle_sets(part)
+                if len(hashes):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(_set_hashes(hashes, counts).view(np.int64)),
+                        text.slice(first, end - first).filter(pa.array(counts > 0))], names=["node", "text"])
+
+    rows = _rows(docs, id_col, text_col).select("text", _row_key().alias("key"))
+    return rows.mapInArrow(pick, "node long, text string").dropDuplicates(["node"])
 
 
 def _sets_of(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -253,10 +296,7 @@ def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
 def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text_key, n_shingles, group) of each document; ``group`` is NULL for a text without words."""
     described = written(_describe(docs, id_col, text_col))
-    source = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
-    sets = written(described.filter("node IS NOT NULL").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.first("sketch").alias("sketch"), source.alias("s")).select(
-        "node", "signature", "sketch", "s.id", "s.text_key"))
+    sets = written(_distinct_sets(described))
     postings = written(_postings(sets))
     met = written(_hub_pairs(postings))
     near = _pairs(met, "node", "hub")

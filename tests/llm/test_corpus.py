@@ -140,6 +140,25 @@ def test_near_duplicates(spark, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_sets_with_only_common_word_pairs_are_not_posted(spark):
+    words = random.Random(8)
+    rows = [(i, " ".join(f"w{words.randrange(60)}" for _ in range(80))) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, rows[0][1] + " more")], "doc_id long, text string")
+    sets = near_duplicates._distinct_sets(near_duplicates._describe(docs, "doc_id", "text"))
+    posted = near_duplicates._postings(sets).groupBy("node").count()
+    assert sets.count() == 601 and 2 <= posted.count() <= 60
+
+
+def test_only_wanted_texts_are_read(spark):
+    docs = spark.createDataFrame([(i, _prose(30)) for i in range(300)] + [(None, None), (300, "")], "doc_id long, text string")
+    sets = near_duplicates._distinct_sets(near_duplicates._describe(docs, "doc_id", "text"))
+    wanted = {r.node: r.id for r in sets.filter("id % 20 = 0 and id < 300").collect()}
+    nodes = spark.createDataFrame([(n,) for n in wanted], "node long")
+    got = {r.node: r.text for r in near_duplicates._texts(nodes, sets, docs, "doc_id", "text").collect()}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert len(wanted) == 15 and all(got[n] == texts[i] for n, i in wanted.items()) and len(got) <= 45
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     one, two, three, four = [_prose(60) for _ in range(4)]
     rows = [(1, one), (2, one + " more"), (2, two), (None, one), (None, three), (None, three), (None, three + " more"),
