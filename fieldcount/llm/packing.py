@@ -73,9 +73,8 @@ class WordwiseTokenizer:
         place = np.arange(len(self.start) - 1, len(self.start) - 1 + len(found))
         self.start = np.append(self.start, self.start[-1] + np.cumsum(sizes))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
-        known, places = np.append(self.known, hashes), np.append(self.place, place)
-        order = np.argsort(known)
-        self.known, self.place = known[order], places[order]
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids begin (one more than texts)."""

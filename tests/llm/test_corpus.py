@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import uuid
 from collections import Counter
 
@@ -109,6 +110,17 @@ def test_repeated_bytes(docs, empty, monkeypatch):
     assert repeated_bytes.remove_repeated_bytes(empty).count() == 0
 
 
+def test_work_on_a_large_batch_takes_bounded_memory():
+    texts = Texts.from_arrow(pa.array([_prose(2000)] * 1200))
+    assert len(texts.data) > 12_000_000
+    tracemalloc.start()
+    for _, _, part in texts.slices():
+        quality_rules.text_counts(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120_000_000
+
+
 def test_near_duplicates(spark, empty):
     families = [_prose(60) for _ in range(12)]
     rows = [(i, t) for i, t in ROWS if i != 13]
