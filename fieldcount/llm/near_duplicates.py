@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -189,6 +190,12 @@ def _key_bits(keys: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set; it is for all keys of the table, and for few others."""
+    place = keys.view(np.uint64) & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(node, text): one text for each set, and a few of others.
 
@@ -197,9 +204,7 @@ def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch["key"].to_numpy().view(np.uint64) & np.uint64(8 * len(bits) - 1)
-            wanted = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-            text = batch["text"].filter(pa.array(wanted.astype(bool)))
+            text = batch["text"].filter(pa.array(_marked(bits, batch["key"].to_numpy())))
             for first, end, part in Texts.from_arrow(text).slices(SLICE_BYTES):
                 hashes, counts = shingle_sets(part)
                 if len(hashes):
@@ -348,10 +353,20 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     # What goes, and what stays once only, as nothing tells its rows apart.
     named = written(rows.join(firsts, "group").filter(~stays | F.col("smallest").isNull()).select(
         F.col("id").alias(id_name), F.col("text_key").alias(key_name), stays.alias("once")))
+    bits = _key_bits(named.select(F.xxhash64(id_name, key_name).alias("key")))
+
+    @F.pandas_udf("boolean")
+    def marked(keys: pd.Series) -> pd.Series:
+        return pd.Series(_marked(bits, keys.to_numpy()))
+
     once = named.filter("once").drop("once")
-    same = F.col(f"`{id_col}`").cast("long").eqNullSafe(F.col(id_name)) & (F.xxhash64(F.col(f"`{text_col}`")) == F.col(key_name))
-    kept = docs.join(named.drop("once"), same, "left_anti")
-    return kept if once.isEmpty() else kept.union(docs.join(once, same, "left_semi").dropDuplicates([text_col]))
+    own_id, own_key = F.col(f"`{id_col}`").cast("long"), F.xxhash64(F.col(f"`{text_col}`"))
+    same = own_id.eqNullSafe(F.col(id_name)) & (own_key == F.col(key_name))
+    # Only documents that may be named take part in the joins; all others stay where they are.
+    suspected = marked(F.xxhash64(own_id, own_key))
+    doubtful = docs.filter(suspected)
+    kept = docs.filter(~suspected).union(doubtful.join(named.drop("once"), same, "left_anti"))
+    return kept if once.isEmpty() else kept.union(doubtful.join(once, same, "left_semi").dropDuplicates([text_col]))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
