@@ -137,3 +137,16 @@ def test_changelog_snapshots_and_replays(spark):
     assert state() == {"a": 9, "b": 7, "c": 5, "d": 1, None: 3}
     assert state(3) == {"a": 2, "b": 7, "c": 5, None: 3}
     assert state(1) == {"a": 2, "b": 1, None: 0}
+
+
+def test_changelog_of_numbers_is_read_without_sorting(spark):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from fieldcount.streaming.changelog import ChangelogTable
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType()), StructField("v", DoubleType())])
+    table = ChangelogTable(spark, tempfile.mkdtemp(prefix="changelog-"), ["k"], schema)
+    table.write_batch(spark.createDataFrame([("a", 1, 1.0), (None, 2, 2.0)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 3, None)], schema), 1)
+    current = table.current()
+    assert {tuple(r) for r in current.collect()} == {("a", 3, None), (None, 2, 2.0)}
+    assert "SortAggregate" not in current._jdf.queryExecution().executedPlan().toString()
