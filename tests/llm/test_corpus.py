@@ -24,7 +24,7 @@ from fieldcount.llm import decontamination, language_id, main_text, near_duplica
 from fieldcount.llm import web_archive
 from fieldcount.llm.frames import shared_folder, with_chunks
 from fieldcount.llm.hash_exchange import pack, unpack
-from fieldcount.llm.text_arrays import Texts
+from fieldcount.llm.text_arrays import BLOCK, Texts, window_hashes
 
 _random = random.Random(3)
 _VOCABULARY = ["".join(_random.choices("abcdeéöß", k=_random.randint(1, 7))) for _ in range(400)]
@@ -110,6 +110,21 @@ def test_repeated_bytes(docs, empty, monkeypatch):
     assert repeated_bytes.remove_repeated_bytes(empty).count() == 0
 
 
+def test_steps_over_all_bytes_go_by_small_blocks():
+    data = np.random.default_rng(1).integers(0, 3, 1_000_000, dtype=np.uint8)
+    tracemalloc.start()
+    grams = window_hashes(data, 8)
+    smallest = repeated_bytes.sliding_minimum(grams, 93)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.3 * (grams.nbytes + smallest.nbytes)
+    places = np.array([0, 5, BLOCK - 1, BLOCK, 3 * BLOCK - 7, len(grams) - 1])
+    assert [window_hashes(data[k:k + 8], 8)[0] for k in places] == grams[places].tolist()
+    assert window_hashes(data, 8, places).tolist() == grams[places].tolist()
+    for k in (0, BLOCK - 50, BLOCK, len(smallest) - 1):
+        assert smallest[k] == grams[k:k + 93].min()
+
+
 def test_work_on_a_large_batch_takes_bounded_memory():
     texts = Texts.from_arrow(pa.array([_prose(2000)] * 1200))
     assert len(texts.data) > 12_000_000
